@@ -11,14 +11,22 @@ locations beside it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanhouse import schemas
+from scanhouse.plans import loads as L
+from scanhouse.plans import maintenance as M
+from scanhouse.plans import quality as QA
+from scanhouse.plans import questions as Q
+from scanhouse.plans import reports as R
 from scanhouse.plans import warehouse as W
+from scanhouse.sources.exports import EXPORTS
+from scanhouse.sources.warehouse import Warehouse
 
 
 def _table_after(spark: SparkSession, source_dir: str, table: str, step) -> DataFrame:
     wh = W.warehouse_for(spark, source_dir)
-    step(wh)  # an idempotent rerun of this table's load: it adds no rows
+    W.rerun_step(wh, step)  # stored rows are skipped, so this adds nothing after a full build
     return wh.table(table).select(*schemas.column_names(table))
 
 
@@ -58,3 +66,271 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every export record the loads did not store, with its kind, table and reason."""
     return W.warehouse_for(spark, source_dir).rejects()
+
+
+# ----------------------------------------------------------------------------- shared inputs
+
+
+def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
+    return W.warehouse_for(spark, source_dir)
+
+
+def _tables(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: wh.table(name) for name in schemas.TABLES}
+
+
+def _staged(wh: Warehouse) -> dict[str, DataFrame]:
+    return {e: W.latest_staging(wh, e) for e in EXPORTS}
+
+
+def _lines(wh: Warehouse) -> DataFrame:
+    t = _tables(wh)
+    return Q.branded_lines(t["fact_receipt_items"], t["fact_receipts"], t["dim_items"], t["dim_brands"])
+
+
+def _flagged_receipts(wh: Warehouse) -> DataFrame:
+    return L.with_orphan_flag(L.first_receipt_lines(W.latest_staging(wh, "receipts")), wh.table("dim_users"))
+
+
+# ----------------------------------------------------------------------------- parsing and quarantine
+
+
+def parse_users_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the well-formed users export lines, wrappers lifted, no defaults."""
+    return R.parse_users_export(W.latest_staging(_wh(spark, source_dir), "users"))
+
+
+def parse_brands_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed rows of the well-formed brands export lines, manufacturer id lifted out."""
+    return R.parse_brands_export(W.latest_staging(_wh(spark, source_dir), "brands"))
+
+
+def parse_receipts_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed top-level fields of the well-formed receipts export lines, with item counts."""
+    return R.parse_receipts_export(W.latest_staging(_wh(spark, source_dir), "receipts"))
+
+
+def malformed_export_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quarantine: every export line that is not exactly one JSON object."""
+    return R.malformed_export_lines(_staged(_wh(spark, source_dir)))
+
+
+def explode_receipt_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per object in every receipt's item list, with its position and raw fields."""
+    return R.explode_receipt_items(W.latest_staging(_wh(spark, source_dir), "receipts"))
+
+
+def items_without_barcode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item objects skipped by the loads for want of a usable barcode."""
+    return R.items_without_barcode(W.latest_staging(_wh(spark, source_dir), "receipts"))
+
+
+def field_presence_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export field: present with a value, present as null, or absent."""
+    return R.field_presence_profile(_staged(_wh(spark, source_dir)))
+
+
+def repeated_export_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids exported on more than one line, and whether those lines differ."""
+    return R.repeated_export_keys(_staged(_wh(spark, source_dir)))
+
+
+def truncated_id_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct ids that collapse to one warehouse UUID."""
+    return R.truncated_id_collisions(_staged(_wh(spark, source_dir)))
+
+
+def object_id_to_uuid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every object id in the exports with the UUID the loads give it."""
+    return R.object_id_to_uuid_map(_staged(_wh(spark, source_dir)))
+
+
+def numeric_coercion_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt and item numbers that cannot become their warehouse type."""
+    return R.numeric_coercion_failures(W.latest_staging(_wh(spark, source_dir), "receipts"))
+
+
+def item_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Barcodes whose sightings disagree on description or brand code."""
+    return R.item_attribute_conflicts(W.latest_staging(_wh(spark, source_dir), "receipts"))
+
+
+def dedup_brands_two_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand lines kept by the two-key (id or barcode) first-wins rule."""
+    return R.dedup_brands_two_keys(W.latest_staging(_wh(spark, source_dir), "brands"))
+
+
+def skipped_receipt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt lines whose items are not loaded because their receipt is not stored."""
+    wh = _wh(spark, source_dir)
+    return R.skipped_receipt_lines(W.latest_staging(wh, "receipts"), wh.table("fact_receipts"))
+
+
+def shared_brand_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brand codes held by several brands, and the brand item links resolve to."""
+    return R.shared_brand_codes(_wh(spark, source_dir).table("dim_brands"))
+
+
+# ----------------------------------------------------------------------------- questions
+
+
+def branded_receipt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipt lines that resolve to a brand, with receipt, user and brand."""
+    return _lines(_wh(spark, source_dir))
+
+
+def top_brands_latest_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five brands by branded lines in the latest branded scan month."""
+    return Q.top_brands_latest_month(_lines(_wh(spark, source_dir)))
+
+
+def top_brands_previous_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five brands by branded lines in the month before the latest branded month."""
+    return Q.top_brands_previous_month(_lines(_wh(spark, source_dir)))
+
+
+def avg_spend_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average total spent for FINISHED and REJECTED receipts."""
+    return Q.avg_spend_by_status(_wh(spark, source_dir).table("fact_receipts"))
+
+
+def items_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total purchased item count for FINISHED and REJECTED receipts."""
+    return Q.items_by_status(_wh(spark, source_dir).table("fact_receipts"))
+
+
+def new_user_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users created within six calendar months of the newest user."""
+    return Q.new_user_cohort(_wh(spark, source_dir).table("dim_users"))
+
+
+def top_brands_by_new_user_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five brand names by new-cohort spend."""
+    wh = _wh(spark, source_dir)
+    return Q.top_brands_by_new_user_spend(_lines(wh), wh.table("dim_users"))
+
+
+def top_brands_by_new_user_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top five brand names by distinct new-cohort receipts."""
+    wh = _wh(spark, source_dir)
+    return Q.top_brands_by_new_user_receipts(_lines(wh), wh.table("dim_users"))
+
+
+def approx_new_user_brand_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct new-cohort receipts for every brand name."""
+    wh = _wh(spark, source_dir)
+    return Q.approx_new_user_brand_receipts(_lines(wh), wh.table("dim_users"))
+
+
+def brand_rank_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Leading brands' ranks in the latest branded month and the month before."""
+    return Q.brand_rank_change(_lines(_wh(spark, source_dir)))
+
+
+def top_brands_every_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five brands with the most branded lines in every scan month."""
+    return Q.top_brands_every_month(_lines(_wh(spark, source_dir)))
+
+
+def brand_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store and return the brand-by-scan-month aggregate, partitioned by month."""
+    wh = _wh(spark, source_dir)
+    return M.store_brand_month_summary(wh, _lines(wh))
+
+
+# ----------------------------------------------------------------------------- data quality
+
+
+def dq_missing_last_login(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stored users with no last login."""
+    return QA.dq_missing_last_login(_wh(spark, source_dir).table("dim_users"))
+
+
+def dq_missing_brand_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of stored brands with no brand code."""
+    return QA.dq_missing_brand_code(_wh(spark, source_dir).table("dim_brands"))
+
+
+def dq_late_scans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts scanned more than 100 days after purchase."""
+    return QA.dq_late_scans(_wh(spark, source_dir).table("fact_receipts"))
+
+
+def dq_unbranded_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of distinct item barcodes linked to no brand."""
+    return QA.dq_unbranded_items(_wh(spark, source_dir).table("dim_items"))
+
+
+def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The four stored-table checks in one row."""
+    t = _tables(_wh(spark, source_dir))
+    return QA.dq_report(t["dim_users"], t["dim_brands"], t["fact_receipts"], t["dim_items"])
+
+
+def dq_orphan_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts dropped for an unknown user, the users they name, and their share."""
+    return QA.dq_orphan_receipts(_flagged_receipts(_wh(spark, source_dir)))
+
+
+def orphan_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The receipts the load drops because their user is unknown."""
+    return QA.orphan_receipts(_flagged_receipts(_wh(spark, source_dir)))
+
+
+def late_scanned_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored receipts scanned more than 100 days after purchase, with the gap."""
+    return QA.late_scanned_receipts(_wh(spark, source_dir).table("fact_receipts"))
+
+
+def null_ratio_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of NULLs in every column of every warehouse table."""
+    return QA.null_ratio_profile(_tables(_wh(spark, source_dir)))
+
+
+def null_rate_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse columns whose NULL share is above 5%."""
+    return QA.null_rate_alerts(QA.null_ratio_profile(_tables(_wh(spark, source_dir))))
+
+
+def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values held by more than one row in a key or unique column."""
+    return QA.key_violations(_tables(_wh(spark, source_dir)))
+
+
+def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References with no parent row."""
+    return QA.foreign_key_violations(_tables(_wh(spark, source_dir)))
+
+
+# ----------------------------------------------------------------------------- maintenance
+
+
+def load_receipts_keep_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The receipt load with receipts of unknown users kept and flagged instead of dropped."""
+    wh = _wh(spark, source_dir)
+    out = L.build_receipts(W.latest_staging(wh, "receipts"), wh.table("dim_users"), keep_orphans=True)
+    return out.filter(F.col("disposition") == "stored").select(*schemas.column_names("fact_receipts"), "orphan")
+
+
+def merge_users_export(spark: SparkSession, source_dir: str, cutoff: str = "2020-12-01 00:00:00+00:00") -> DataFrame:
+    """Merge users landed after ``cutoff`` into the users landed before it, never updating."""
+    wh = _wh(spark, source_dir)
+    return M.merge_users(wh, W.latest_staging(wh, "users"), cutoff)
+
+
+def apply_deletions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Apply the deletion requests with cascades; write the tables anew and report row counts."""
+    wh = _wh(spark, source_dir)
+    requests = spark.read.parquet(f"{source_dir.rstrip('/')}/deletion_requests.parquet")
+    return M.apply_deletions(wh, requests, Warehouse.new_run_id())
+
+
+def partition_receipts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lay out both fact tables by scan month and report rows per partition."""
+    return M.partition_receipts_by_month(_wh(spark, source_dir))
+
+
+def backfill_item_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items with their brand filled from later sightings' brand codes where the first had none."""
+    wh = _wh(spark, source_dir)
+    return M.backfill_item_brands(wh.table("dim_items"), wh.table("dim_brands"), W.latest_staging(wh, "receipts"))

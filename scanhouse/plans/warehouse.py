@@ -26,20 +26,37 @@ QUARANTINE_DDL = "export string, line_no bigint, file_name string, line string"
 build_lock = threading.Lock()
 
 
-def stage_exports(spark: SparkSession, source_dir: str, wh: Warehouse) -> None:
+class Run:
+    """One build of the warehouse: its id, and the staging it reads."""
+
+    def __init__(self, wh: Warehouse, staging_run: str | None = None):
+        self.wh = wh
+        self.run_id = Warehouse.new_run_id()
+        self.staging_run = staging_run or self.run_id
+
+    def staged(self, export: str) -> DataFrame:
+        return self.wh.spark.read.parquet(self.wh.path(self.wh.run_path(self.staging_run, f"staging/{export}")))
+
+    def work(self, table: str) -> str:
+        return self.wh.run_path(self.run_id, f"work/{table}")
+
+
+def stage_exports(spark: SparkSession, source_dir: str, run: Run) -> None:
     """Parse each export once and store the parsed lines; later steps never re-parse JSON."""
     for export in X.EXPORTS:
         parsed = PARSERS[export](X.read_export_lines(spark, source_dir, export))
-        wh.overwrite(f"staging/{export}", parsed)
+        run.wh.write_new(run.wh.run_path(run.run_id, f"staging/{export}"), parsed)
 
 
-def staged(wh: Warehouse, export: str) -> DataFrame:
-    return wh.spark.read.parquet(wh.path(f"staging/{export}"))
+def latest_staging(wh: Warehouse, export: str) -> DataFrame:
+    """The parsed lines of an export, from the latest completed build."""
+    return Run(wh, wh.latest_run()).staged(export)
 
 
-def write_quarantine(wh: Warehouse) -> None:
+def write_quarantine(run: Run) -> None:
+    wh = run.wh
     for export in X.EXPORTS:
-        bad = staged(wh, export).filter(~F.col("well_formed"))
+        bad = run.staged(export).filter(~F.col("well_formed"))
         wh.insert_if_absent(
             "quarantine",
             bad.select(F.lit(export).alias("export"), "line_no", "file_name", "line"),
@@ -60,36 +77,37 @@ def write_quarantine(wh: Warehouse) -> None:
         )
 
 
-def apply_outcome(wh: Warehouse, table: str, outcome: DataFrame) -> DataFrame:
+def apply_outcome(run: Run, table: str, outcome: DataFrame) -> DataFrame:
     """Write an outcome once, then append its stored rows and its rejects."""
-    wh.overwrite(f"_work/{table}", outcome)
-    written = wh.spark.read.parquet(wh.path(f"_work/{table}"))
+    wh = run.wh
+    written = wh.write_new(run.work(table), outcome)
     wh.insert_if_absent(table, written.filter(F.col("disposition") == "stored"), schemas.TABLE_KEY[table])
     wh.insert_if_absent("rejects", L.outcome_rejects(written, table), schemas.REJECTS_KEY, schemas.REJECTS_DDL)
     return written
 
 
-def load_users_step(wh: Warehouse) -> DataFrame:
-    return apply_outcome(wh, "dim_users", L.build_users(staged(wh, "users")))
+def load_users_step(run: Run) -> DataFrame:
+    return apply_outcome(run, "dim_users", L.build_users(run.staged("users")))
 
 
-def load_brands_step(wh: Warehouse) -> DataFrame:
-    return apply_outcome(wh, "dim_brands", L.build_brands(staged(wh, "brands")))
+def load_brands_step(run: Run) -> DataFrame:
+    return apply_outcome(run, "dim_brands", L.build_brands(run.staged("brands")))
 
 
-def load_receipts_step(wh: Warehouse) -> DataFrame:
-    return apply_outcome(wh, "fact_receipts", L.build_receipts(staged(wh, "receipts"), wh.table("dim_users")))
+def load_receipts_step(run: Run) -> DataFrame:
+    return apply_outcome(run, "fact_receipts", L.build_receipts(run.staged("receipts"), run.wh.table("dim_users")))
 
 
-def load_items_step(wh: Warehouse) -> DataFrame:
-    return apply_outcome(wh, "dim_items", L.build_items(staged(wh, "receipts"), wh.table("dim_brands")))
+def load_items_step(run: Run) -> DataFrame:
+    return apply_outcome(run, "dim_items", L.build_items(run.staged("receipts"), run.wh.table("dim_brands")))
 
 
-def load_receipt_items_step(wh: Warehouse) -> DataFrame:
+def load_receipt_items_step(run: Run) -> DataFrame:
+    wh = run.wh
     return apply_outcome(
-        wh,
+        run,
         "fact_receipt_items",
-        L.build_receipt_items(staged(wh, "receipts"), wh.table("fact_receipts"), wh.table("dim_items")),
+        L.build_receipt_items(run.staged("receipts"), wh.table("fact_receipts"), wh.table("dim_items")),
     )
 
 
@@ -98,14 +116,20 @@ STEPS = (load_users_step, load_brands_step, load_receipts_step, load_items_step,
 
 def build_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse) -> Warehouse:
     """Run the whole load: staging, quarantine, the five tables in dependency order."""
-    stage_exports(spark, source_dir, wh)
-    write_quarantine(wh)
+    run = Run(wh)
+    stage_exports(spark, source_dir, run)
+    write_quarantine(run)
     for step in STEPS:
-        step(wh)
-    wh.mark_complete()
+        step(run)
+    wh.mark_complete(run.run_id)
     return wh
 
 
+def rerun_step(wh: Warehouse, step) -> DataFrame:
+    """Run one load again over the latest build's staging; stored rows are skipped."""
+    return step(Run(wh, wh.latest_run()))
+
+
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse built from the exports under ``source_dir``; built first if not complete."""
     wh = Warehouse(spark, location_for(spark, source_dir))

@@ -97,6 +97,15 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return framed(lines).filter(~F.col("well_formed")).select(*LINE_COLUMNS)
 
 
+def _key_columns() -> list[Column]:
+    """Top-level key names, and those holding JSON null, for presence profiles."""
+    frame = F.col("_frame")
+    return [
+        F.map_keys(frame).alias("keys"),
+        F.map_keys(F.map_filter(frame, lambda k, v: v.isNull())).alias("null_keys"),
+    ]
+
+
 def _has(key: str) -> Column:
     return J.has_key(F.col("_frame"), key)
 
@@ -129,6 +138,7 @@ def parse_users(lines: DataFrame) -> DataFrame:
         t["signUpSource"].alias("sign_up_source"),
         t["active"].alias("active"),
         _has("active").alias("has_active"),
+        *_key_columns(),
     )
 
 
@@ -153,6 +163,7 @@ def parse_brands(lines: DataFrame) -> DataFrame:
         t["cpg"]["$ref"].alias("cpg_ref"),
         t["topBrand"].alias("top_brand"),
         _has("topBrand").alias("has_top_brand"),
+        *_key_columns(),
     )
 
 
@@ -188,5 +199,6 @@ def parse_receipts(lines: DataFrame) -> DataFrame:
     cols += [
         _has("rewardsReceiptItemList").alias("has_items"),
         items.alias("items"),
+        *_key_columns(),
     ]
     return f.select(*cols)

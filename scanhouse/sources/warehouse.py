@@ -7,8 +7,10 @@ nothing twice. There is no update in place; changed tables go to a new location.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,7 +66,10 @@ class Warehouse:
     def rejects(self) -> DataFrame:
         return self.read("rejects", schemas.REJECTS_DDL)
 
-    def insert_if_absent(self, name: str, batch: DataFrame, keys: list[str], schema: str | None = None) -> None:
+    def insert_if_absent(
+        self, name: str, batch: DataFrame, keys: list[str], schema: str | None = None,
+        partition_by: list[str] | None = None,
+    ) -> None:
         """Append the rows of ``batch`` whose key is not stored yet (keys compare null-safely)."""
         schema = schema or schemas.TABLE_DDL[name]
         cols = [f.name for f in StructType.fromDDL(schema).fields]
@@ -77,18 +82,42 @@ class Warehouse:
                 c = F.col(f"b.{k}").eqNullSafe(F.col(f"s.{k}"))
                 cond = c if cond is None else cond & c
             batch = b.join(stored, cond, "left_anti")
-        batch.write.mode("append").parquet(self.path(name))
-
-    def overwrite(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        w = df.write.mode("overwrite")
+        w = batch.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def mark_complete(self) -> None:
-        self.spark.createDataFrame([("complete",)], "state string").write.mode("overwrite").parquet(
-            self.path("_complete")
-        )
+    def write_new(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Write ``df`` to a location that must not exist yet, and read it back."""
+        w = df.write.mode("errorifexists")
+        if partition_by:
+            w = w.partitionBy(*partition_by)
+        w.parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
+    @staticmethod
+    def new_run_id() -> str:
+        stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+    def run_path(self, run_id: str, name: str) -> str:
+        return f"runs/{run_id}/{name}"
+
+    def mark_complete(self, run_id: str) -> None:
+        """Record a finished build; its staging is what later reports read."""
+        self.spark.createDataFrame(
+            [(run_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))],
+            "run_id string, finished_at timestamp_ntz",
+        ).write.mode("append").parquet(self.path("_runs"))
+
+    def latest_run(self) -> str | None:
+        """The id of the latest completed build, or None."""
+        if not self.has("_runs"):
+            return None
+        row = self.read("_runs", "run_id string, finished_at timestamp_ntz").orderBy(
+            F.desc("finished_at"), F.desc("run_id")
+        ).first()
+        return None if row is None else row["run_id"]
 
     def is_complete(self) -> bool:
-        return self.has("_complete")
+        return self.latest_run() is not None
