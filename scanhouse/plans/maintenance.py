@@ -145,7 +145,7 @@ def merge_users(wh: Warehouse, users: DataFrame, cutoff: str) -> DataFrame:
     at = F.lit(cutoff).cast("timestamp")
     target = L.build_users(users.filter(F.col("landed_at") <= at)).filter("disposition = 'stored'")
     batch = L.build_users(users.filter(F.col("landed_at") > at)).filter("disposition = 'stored'")
-    name = "merged_users/cutoff=" + "".join(ch for ch in cutoff if ch.isalnum())
+    name = "merged_users/cutoff_" + "".join(ch for ch in cutoff if ch.isalnum())
     wh.insert_if_absent(name, target, ["_id"], schemas.TABLE_DDL["dim_users"])
     wh.insert_if_absent(name, batch, ["_id"], schemas.TABLE_DDL["dim_users"])
     return wh.read(name, schemas.TABLE_DDL["dim_users"])

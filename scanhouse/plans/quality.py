@@ -144,3 +144,34 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# SQL statements of the stored-table checks, used to check the plans above from a second engine.
+
+DQ_MISSING_LAST_LOGIN_SQL = """
+SELECT CAST(count(*) FILTER (WHERE last_login IS NULL) AS DOUBLE) / nullif(count(*), 0) AS proportion_null_lastlogin
+FROM dim_users
+"""
+
+DQ_MISSING_BRAND_CODE_SQL = """
+SELECT CAST(count(*) FILTER (WHERE brand_code IS NULL) AS DOUBLE) / nullif(count(*), 0) AS proportion_null_brand_code
+FROM dim_brands
+"""
+
+DQ_LATE_SCANS_SQL = """
+SELECT count(*) AS late_scan_count
+FROM fact_receipts
+WHERE CAST(date_scanned AS DATE) - CAST(purchase_date AS DATE) > 100
+"""
+
+DQ_UNBRANDED_ITEMS_SQL = """
+SELECT CAST(count(*) FILTER (WHERE brand_id IS NULL) AS DOUBLE) / nullif(count(*), 0) AS proportion_of_brand_id_null
+FROM dim_items
+"""
+
+LATE_SCANNED_RECEIPTS_SQL = """
+SELECT _id AS receipt_id, user_id, purchase_date, date_scanned, rewards_receipt_status,
+       CAST(CAST(date_scanned AS DATE) - CAST(purchase_date AS DATE) AS INTEGER) AS day_gap
+FROM fact_receipts
+WHERE CAST(date_scanned AS DATE) - CAST(purchase_date AS DATE) > 100
+"""

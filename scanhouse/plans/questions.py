@@ -194,3 +194,132 @@ def brand_month_summary(lines: DataFrame) -> DataFrame:
             F.sum("quantity_purchased").cast("bigint").alias("total_quantity"),
         )
     )
+
+
+# SQL statements of the questions over the five warehouse tables, used to check the
+# DataFrame plans above from a second engine.
+
+BRANDED_LINES_SQL = """
+SELECT li._id AS line_id, li.receipt_id, r.user_id, r.date_scanned, i.barcode, li.final_price,
+       li.quantity_purchased, b._id AS brand_id, b.name AS brand_name
+FROM fact_receipt_items li
+JOIN fact_receipts r ON r._id = li.receipt_id
+JOIN dim_items i ON i._id = li.item_id
+JOIN dim_brands b ON b._id = i.brand_id
+"""
+
+TOP_BRANDS_LATEST_MONTH_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}),
+anchor AS (SELECT date_trunc('month', max(date_scanned)) AS a FROM branded)
+SELECT brand_id, brand_name AS name, max(date_scanned) AS last_scanned, count(*) AS line_count
+FROM branded
+WHERE date_scanned >= (SELECT a FROM anchor) AND date_scanned < (SELECT a + INTERVAL 1 MONTH FROM anchor)
+GROUP BY brand_id, brand_name
+ORDER BY line_count DESC, brand_id ASC
+LIMIT 5
+"""
+
+TOP_BRANDS_PREVIOUS_MONTH_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}),
+anchor AS (SELECT date_trunc('month', max(date_scanned)) AS a FROM branded)
+SELECT brand_id, brand_name AS name, max(date_scanned) AS last_scanned, count(*) AS line_count
+FROM branded
+WHERE date_scanned >= (SELECT a - INTERVAL 1 MONTH FROM anchor) AND date_scanned < (SELECT a FROM anchor)
+GROUP BY brand_id, brand_name
+ORDER BY line_count DESC, brand_id ASC
+LIMIT 5
+"""
+
+AVG_SPEND_BY_STATUS_SQL = """
+SELECT rewards_receipt_status, CAST(sum(total_spent) AS DOUBLE) / count(*) AS average_spent
+FROM fact_receipts
+WHERE rewards_receipt_status IN ('FINISHED', 'REJECTED')
+GROUP BY rewards_receipt_status
+"""
+
+ITEMS_BY_STATUS_SQL = """
+SELECT rewards_receipt_status, CAST(sum(purchased_item_count) AS BIGINT) AS total_items_purchased
+FROM fact_receipts
+WHERE rewards_receipt_status IN ('FINISHED', 'REJECTED')
+GROUP BY rewards_receipt_status
+"""
+
+NEW_USER_COHORT_SQL = """
+SELECT _id AS user_id, created_date
+FROM dim_users
+WHERE created_date >= (SELECT max(created_date) - INTERVAL 6 MONTH FROM dim_users)
+"""
+
+TOP_BRANDS_BY_NEW_USER_SPEND_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}), cohort AS ({NEW_USER_COHORT_SQL})
+SELECT brand_name, sum(final_price) AS total_spend
+FROM branded
+WHERE brand_name IS NOT NULL AND user_id IN (SELECT user_id FROM cohort)
+GROUP BY brand_name
+ORDER BY total_spend DESC, brand_name ASC
+LIMIT 5
+"""
+
+TOP_BRANDS_BY_NEW_USER_RECEIPTS_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}), cohort AS ({NEW_USER_COHORT_SQL})
+SELECT brand_name, count(DISTINCT receipt_id) AS num_transactions
+FROM branded
+WHERE brand_name IS NOT NULL AND user_id IN (SELECT user_id FROM cohort)
+GROUP BY brand_name
+ORDER BY num_transactions DESC, brand_name ASC
+LIMIT 5
+"""
+
+NEW_USER_BRAND_RECEIPTS_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}), cohort AS ({NEW_USER_COHORT_SQL})
+SELECT brand_name, CAST(count(DISTINCT receipt_id) AS DOUBLE) AS approx_transactions
+FROM branded
+WHERE brand_name IS NOT NULL AND user_id IN (SELECT user_id FROM cohort)
+GROUP BY brand_name
+"""
+
+TOP_BRANDS_EVERY_MONTH_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}),
+counts AS (
+  SELECT CAST(date_trunc('month', date_scanned) AS DATE) AS scan_month, brand_id, brand_name AS name,
+         count(*) AS line_count, max(date_scanned) AS last_scanned
+  FROM branded WHERE date_scanned IS NOT NULL
+  GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY scan_month ORDER BY line_count DESC, brand_id) AS INTEGER) AS brand_rank
+  FROM counts
+)
+SELECT scan_month, brand_id, name, line_count, last_scanned, brand_rank FROM ranked WHERE brand_rank <= 5
+"""
+
+BRAND_RANK_CHANGE_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL}),
+anchor AS (SELECT date_trunc('month', max(date_scanned)) AS a FROM branded),
+months AS (
+  SELECT brand_id, brand_name AS name,
+         CASE WHEN date_scanned >= (SELECT a FROM anchor) THEN 'latest' ELSE 'previous' END AS which
+  FROM branded
+  WHERE date_scanned >= (SELECT a - INTERVAL 1 MONTH FROM anchor) AND date_scanned < (SELECT a + INTERVAL 1 MONTH FROM anchor)
+),
+counts AS (SELECT which, brand_id, name, count(*) AS cnt FROM months GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY which ORDER BY cnt DESC, brand_id) AS rnk FROM counts),
+paired AS (
+  SELECT brand_id, name,
+         CAST(max(CASE WHEN which = 'latest' THEN rnk END) AS INTEGER) AS latest_rank,
+         CAST(max(CASE WHEN which = 'previous' THEN rnk END) AS INTEGER) AS previous_rank,
+         coalesce(max(CASE WHEN which = 'latest' THEN cnt END), 0) AS latest_count,
+         coalesce(max(CASE WHEN which = 'previous' THEN cnt END), 0) AS previous_count
+  FROM ranked GROUP BY brand_id, name
+)
+SELECT *, previous_rank - latest_rank AS rank_change FROM paired WHERE latest_rank <= 5 OR previous_rank <= 5
+"""
+
+BRAND_MONTH_SUMMARY_SQL = f"""
+WITH branded AS ({BRANDED_LINES_SQL})
+SELECT CAST(date_trunc('month', date_scanned) AS DATE) AS scan_month, brand_id, brand_name AS name,
+       count(*) AS line_count, count(DISTINCT receipt_id) AS receipt_count, count(DISTINCT user_id) AS user_count,
+       sum(final_price) AS total_final_price, CAST(sum(quantity_purchased) AS BIGINT) AS total_quantity
+FROM branded WHERE date_scanned IS NOT NULL
+GROUP BY 1, 2, 3
+"""
