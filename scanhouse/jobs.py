@@ -20,7 +20,8 @@ from scanhouse.plans import quality as QA
 from scanhouse.plans import questions as Q
 from scanhouse.plans import reports as R
 from scanhouse.plans import warehouse as W
-from scanhouse.sources.exports import EXPORTS
+from scanhouse.sources.exports import EXPORTS, export_path
+from scanhouse.streaming import receipts as S
 from scanhouse.sources.warehouse import Warehouse
 
 
@@ -334,3 +335,10 @@ def backfill_item_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Items with their brand filled from later sightings' brand codes where the first had none."""
     wh = _wh(spark, source_dir)
     return M.backfill_item_brands(wh.table("dim_items"), wh.table("dim_brands"), W.latest_staging(wh, "receipts"))
+
+
+def stream_ingest_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the receipts export as a stream into the three receipt tables; return fact_receipts."""
+    wh = _wh(spark, source_dir)
+    stream = S.ReceiptStream(wh)
+    return S.ingest(spark, export_path(source_dir, "receipts"), stream).select(*schemas.column_names("fact_receipts"))

@@ -9,7 +9,7 @@ the key would instead pull every row of a hot key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanhouse.session import checkpoint
@@ -41,10 +41,6 @@ def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return df.join(firsts.withColumn("_first", F.lit(True)), order, "left").filter("_first").drop("_first")
 
 
-def _null_safe(left: DataFrame, right: DataFrame, key: str) -> Column:
-    return left[key].eqNullSafe(right[key])
-
-
 def first_per_either_key(df: DataFrame, key_a: str, key_b: str, order: str = "line_no") -> DataFrame:
     """Keep a row only if no earlier *kept* row shares its ``key_a`` or its ``key_b``.
 
@@ -63,26 +59,42 @@ def first_per_either_key(df: DataFrame, key_a: str, key_b: str, order: str = "li
     so the plan does not grow with the number of rounds.
     """
     remaining = checkpoint(df.select(order, key_a, key_b))
-    kept: DataFrame | None = None
+    kept_parts: list[DataFrame] = []
     while not remaining.isEmpty():
-        min_a = remaining.groupBy(key_a).agg(F.min(order).alias("_min_a"))
-        min_b = remaining.groupBy(key_b).agg(F.min(order).alias("_min_b"))
-        r = remaining.alias("r")
-        winners = (
-            r.join(min_a.alias("a"), F.col(f"r.{key_a}").eqNullSafe(F.col(f"a.{key_a}")))
-            .join(min_b.alias("b"), F.col(f"r.{key_b}").eqNullSafe(F.col(f"b.{key_b}")))
-            .filter((F.col(f"r.{order}") == F.col("_min_a")) & (F.col(f"r.{order}") == F.col("_min_b")))
-            .select(F.col(f"r.{order}"), F.col(f"r.{key_a}"), F.col(f"r.{key_b}"))
-        )
-        winners = checkpoint(winners)
-        kept = winners if kept is None else kept.unionByName(winners)
-        rest = remaining.alias("x")
-        w = winners.alias("w")
-        rest = rest.join(w.select(key_a).alias("wa"), F.col(f"x.{key_a}").eqNullSafe(F.col(f"wa.{key_a}")), "left_anti")
-        rest = rest.alias("y").join(
-            w.select(key_b).alias("wb"), F.col(f"y.{key_b}").eqNullSafe(F.col(f"wb.{key_b}")), "left_anti"
-        )
-        remaining = checkpoint(rest)
-    if kept is None:
+        status = checkpoint(_decide_round(remaining, key_a, key_b, order))
+        kept_parts.append(status.filter(F.col("_status") == "kept").select(order))
+        remaining = status.filter(F.col("_status") == "open").select(order, key_a, key_b)
+    if not kept_parts:
         return df.limit(0)
-    return df.join(kept.select(order), order, "left_semi")
+    kept = kept_parts[0]
+    for part in kept_parts[1:]:
+        kept = kept.unionByName(part)
+    return df.join(kept, order, "left_semi")
+
+
+def _decide_round(remaining: DataFrame, key_a: str, key_b: str, order: str) -> DataFrame:
+    """Mark each remaining row ``kept``, ``dropped`` or still ``open`` for one round."""
+    min_a = remaining.groupBy(key_a).agg(F.min(order).alias("_min_a"))
+    min_b = remaining.groupBy(key_b).agg(F.min(order).alias("_min_b"))
+    r = remaining.alias("r")
+    flagged = (
+        r.join(min_a.alias("a"), F.col(f"r.{key_a}").eqNullSafe(F.col(f"a.{key_a}")))
+        .join(min_b.alias("b"), F.col(f"r.{key_b}").eqNullSafe(F.col(f"b.{key_b}")))
+        .select(
+            F.col(f"r.{order}").alias(order), F.col(f"r.{key_a}").alias(key_a), F.col(f"r.{key_b}").alias(key_b),
+            ((F.col(f"r.{order}") == F.col("_min_a")) & (F.col(f"r.{order}") == F.col("_min_b"))).alias("_win"),
+        )
+    )
+    # Winners hold distinct values of each key, so these joins never multiply rows.
+    wins = flagged.filter("_win")
+    win_a = wins.select(F.col(key_a).alias("_wa"), F.lit(True).alias("_hit_a"))
+    win_b = wins.select(F.col(key_b).alias("_wb"), F.lit(True).alias("_hit_b"))
+    marked = flagged.join(win_a, F.col(key_a).eqNullSafe(F.col("_wa")), "left").join(
+        win_b, F.col(key_b).eqNullSafe(F.col("_wb")), "left"
+    )
+    status = (
+        F.when(F.col("_win"), F.lit("kept"))
+        .when(F.coalesce(F.col("_hit_a"), F.lit(False)) | F.coalesce(F.col("_hit_b"), F.lit(False)), F.lit("dropped"))
+        .otherwise(F.lit("open"))
+    )
+    return marked.select(order, key_a, key_b, status.alias("_status"))

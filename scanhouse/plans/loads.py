@@ -54,8 +54,8 @@ def _outcome(checked: DataFrame, table: str, key: str, carry: tuple[str, ...] =
     cols = schemas.column_names(table) + list(carry)
     extra = [c for c in ("line_no", "position") if c not in cols]
     rejected = checked.filter(F.col("_reason") != "").select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.table_schema(table).fields if f.name != "line_no"],
-        *[F.col(c) for c in ["line_no", "position"] if c in checked.columns],
+        *cols,
+        *[c for c in extra if c in checked.columns],
         F.lit("rejected").alias("disposition"),
         F.col("_reason").alias("reason"),
     )
@@ -296,18 +296,32 @@ def build_receipt_items(receipts: DataFrame, fact_receipts: DataFrame, dim_items
     are not stored are ``skipped``.
     """
     stored = fact_receipts.select(F.col("_id").alias("receipt_id"))
-    lines = receipts.filter("well_formed").select(
+    lines = receipt_lines(receipts)
+    skipped = skipped_outcome(lines.join(stored, "receipt_id", "left_anti"))
+    contributing = lines.join(stored, "receipt_id", "left_semi")
+    return receipt_item_outcome(contributing, dim_items).unionByName(skipped, allowMissingColumns=True)
+
+
+def receipt_lines(receipts: DataFrame) -> DataFrame:
+    """Well-formed receipt lines with the UUID their receipt would be stored under."""
+    return receipts.filter("well_formed").select(
         "line_no", "oid", "items", object_id_to_uuid(F.col("oid")).alias("receipt_id")
     )
-    skipped = lines.join(stored, "receipt_id", "left_anti").select(
+
+
+def skipped_outcome(lines: DataFrame) -> DataFrame:
+    return lines.select(
         "line_no",
         F.lit("skipped").alias("disposition"),
         F.concat(F.lit("receipt not stored: "), F.coalesce(F.col("oid"), F.lit("<no id>"))).alias("reason"),
     )
+
+
+def receipt_item_outcome(contributing: DataFrame, dim_items: DataFrame) -> DataFrame:
+    """One outcome row per barcoded item object of the given lines (``line_no``, ``receipt_id``, ``items``)."""
     item = F.col("item")
     exploded = (
-        lines.join(stored, "receipt_id", "left_semi")
-        .select("line_no", "receipt_id", F.posexplode("items").alias("position", "item"))
+        contributing.select("line_no", "receipt_id", F.posexplode("items").alias("position", "item"))
         .filter(item.isNotNull() & usable_barcode(item))
         .withColumn("barcode", item["barcode"])
         .join(dim_items.select("barcode", F.col("_id").alias("item_id")), "barcode", "left")
@@ -337,7 +351,7 @@ def build_receipt_items(receipts: DataFrame, fact_receipts: DataFrame, dim_items
     ]
     checks.append((too_long(item["userFlaggedBarcode"], 50), "userFlaggedBarcode over 50 characters"))
     checked = exploded.select(*cols, reasons(*checks).alias("_reason"))
-    return _outcome(checked, "fact_receipt_items", "").unionByName(skipped, allowMissingColumns=True)
+    return _outcome(checked, "fact_receipt_items", "")
 
 
 def outcome_rejects(outcome: DataFrame, table: str) -> DataFrame:

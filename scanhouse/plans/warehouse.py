@@ -53,36 +53,47 @@ def latest_staging(wh: Warehouse, export: str) -> DataFrame:
     return Run(wh, wh.latest_run()).staged(export)
 
 
-def write_quarantine(run: Run) -> None:
-    wh = run.wh
-    for export in X.EXPORTS:
-        bad = run.staged(export).filter(~F.col("well_formed"))
-        wh.insert_if_absent(
-            "quarantine",
-            bad.select(F.lit(export).alias("export"), "line_no", "file_name", "line"),
-            ["export", "line_no"],
-            QUARANTINE_DDL,
+def malformed_rejects(run: Run) -> DataFrame:
+    """Quarantined lines of all three exports as rejects of the table each export feeds."""
+    parts = [
+        run.staged(export).filter(~F.col("well_formed")).select(
+            F.lit(X.EXPORT_TABLE[export]).alias("table_name"),
+            F.lit("malformed").alias("kind"),
+            "line_no",
+            F.lit(None).cast("int").alias("position"),
+            F.lit("not exactly one JSON object").alias("reason"),
         )
-        wh.insert_if_absent(
-            "rejects",
-            bad.select(
-                F.lit(X.EXPORT_TABLE[export]).alias("table_name"),
-                F.lit("malformed").alias("kind"),
-                "line_no",
-                F.lit(None).cast("int").alias("position"),
-                F.lit("not exactly one JSON object").alias("reason"),
-            ),
-            schemas.REJECTS_KEY,
-            schemas.REJECTS_DDL,
+        for export in X.EXPORTS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def write_quarantine(run: Run) -> None:
+    """Append the malformed lines of every export to the quarantine table."""
+    parts = [
+        run.staged(export).filter(~F.col("well_formed")).select(
+            F.lit(export).alias("export"), "line_no", "file_name", "line"
         )
+        for export in X.EXPORTS
+    ]
+    run.wh.insert_if_absent(
+        "quarantine", parts[0].unionByName(parts[1]).unionByName(parts[2]), ["export", "line_no"], QUARANTINE_DDL
+    )
+
+
+def write_rejects(run: Run, outcomes: dict[str, DataFrame]) -> None:
+    """Append every not-stored record of this run, malformed lines included, in one job."""
+    rejects = malformed_rejects(run)
+    for table, outcome in outcomes.items():
+        rejects = rejects.unionByName(L.outcome_rejects(outcome, table))
+    run.wh.insert_if_absent("rejects", rejects, schemas.REJECTS_KEY, schemas.REJECTS_DDL)
 
 
 def apply_outcome(run: Run, table: str, outcome: DataFrame) -> DataFrame:
-    """Write an outcome once, then append its stored rows and its rejects."""
+    """Write an outcome once, then append its stored rows; rejects are appended by the caller."""
     wh = run.wh
     written = wh.write_new(run.work(table), outcome)
     wh.insert_if_absent(table, written.filter(F.col("disposition") == "stored"), schemas.TABLE_KEY[table])
-    wh.insert_if_absent("rejects", L.outcome_rejects(written, table), schemas.REJECTS_KEY, schemas.REJECTS_DDL)
     return written
 
 
@@ -118,16 +129,24 @@ def build_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse) -> Ware
     """Run the whole load: staging, quarantine, the five tables in dependency order."""
     run = Run(wh)
     stage_exports(spark, source_dir, run)
+    outcomes = {}
+    for table, step in zip(schemas.TABLES, STEPS):
+        outcomes[table] = step(run)
     write_quarantine(run)
-    for step in STEPS:
-        step(run)
+    write_rejects(run, outcomes)
     wh.mark_complete(run.run_id)
     return wh
 
 
 def rerun_step(wh: Warehouse, step) -> DataFrame:
-    """Run one load again over the latest build's staging; stored rows are skipped."""
-    return step(Run(wh, wh.latest_run()))
+    """Run one load again over the latest build's staging; stored rows and rejects are skipped."""
+    run = Run(wh, wh.latest_run())
+    table = schemas.TABLES[STEPS.index(step)]
+    outcome = step(run)
+    run.wh.insert_if_absent(
+        "rejects", L.outcome_rejects(outcome, table), schemas.REJECTS_KEY, schemas.REJECTS_DDL
+    )
+    return outcome
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:

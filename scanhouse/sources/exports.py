@@ -121,8 +121,8 @@ def _date_columns(t: Column, name: str, out: str) -> list[Column]:
 
 def parse_users(lines: DataFrame) -> DataFrame:
     """Every user line with ``well_formed``; well-formed ones typed, with key-presence flags."""
-    f = framed(lines)
-    t = J.typed(F.col("_text"), USER_SCHEMA)
+    f = framed(lines).withColumn("_typed", J.typed(F.col("_text"), USER_SCHEMA))
+    t = F.col("_typed")
     return f.select(
         "line_no",
         "file_name",
@@ -144,8 +144,8 @@ def parse_users(lines: DataFrame) -> DataFrame:
 
 def parse_brands(lines: DataFrame) -> DataFrame:
     """Every brand line with ``well_formed``; well-formed ones typed, the manufacturer id lifted out of ``cpg``."""
-    f = framed(lines)
-    t = J.typed(F.col("_text"), BRAND_SCHEMA)
+    f = framed(lines).withColumn("_typed", J.typed(F.col("_text"), BRAND_SCHEMA))
+    t = F.col("_typed")
     return f.select(
         "line_no",
         "file_name",
@@ -177,8 +177,8 @@ def parse_receipts(lines: DataFrame) -> DataFrame:
     ``items`` holds one key-to-text map per list element (NULL for non-object
     elements); it is NULL when the list is absent, null or not an array.
     """
-    f = framed(lines)
-    t = J.typed(F.col("_text"), RECEIPT_SCHEMA)
+    f = framed(lines).withColumn("_typed", J.typed(F.col("_text"), RECEIPT_SCHEMA))
+    t = F.col("_typed")
     items = J.item_maps(F.col("_frame")["rewardsReceiptItemList"])
     cols: list[Column] = [
         F.col("line_no"),

@@ -37,6 +37,10 @@ def location_for(spark: SparkSession, source_dir: str) -> str:
     return f"{work_dir(spark)}/scanhouse/warehouse-{name}-{tag}"
 
 
+# Latest completed build per warehouse root, as seen by this process.
+_latest_runs: dict[str, str] = {}
+
+
 class Warehouse:
     """A handle on a warehouse root: five tables, rejects, quarantine and staging."""
 
@@ -109,15 +113,21 @@ class Warehouse:
             [(run_id, datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None))],
             "run_id string, finished_at timestamp_ntz",
         ).write.mode("append").parquet(self.path("_runs"))
+        _latest_runs[self.root] = run_id
 
     def latest_run(self) -> str | None:
         """The id of the latest completed build, or None."""
+        if self.root in _latest_runs:
+            return _latest_runs[self.root]
         if not self.has("_runs"):
             return None
         row = self.read("_runs", "run_id string, finished_at timestamp_ntz").orderBy(
             F.desc("finished_at"), F.desc("run_id")
         ).first()
-        return None if row is None else row["run_id"]
+        if row is None:
+            return None
+        _latest_runs[self.root] = row["run_id"]
+        return row["run_id"]
 
     def is_complete(self) -> bool:
         return self.latest_run() is not None
