@@ -364,3 +364,111 @@ def outcome_rejects(outcome: DataFrame, table: str) -> DataFrame:
         pos.alias("position"),
         F.col("reason"),
     )
+
+
+# SQL statements of the users and receipts loads over the raw export tables (DuckDB
+# dialect), used to check the DataFrame plans above from a second engine.
+
+
+def _well_formed_sql(table: str) -> str:
+    return f"""(SELECT line_no, line FROM (
+  SELECT line_no, CASE WHEN json_valid(line) THEN CASE WHEN json_type(line) = 'OBJECT' THEN line END END AS line
+  FROM {table}) WHERE line IS NOT NULL)"""
+
+
+def _uuid_sql(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(coalesce({x}, ''), '[0-9a-fA-F]{{24}}') THEN "
+        f"'00000000-0000-0000-' || substr(lower({x}), 1, 4) || '-' || substr(lower({x}), 5, 12) END"
+    )
+
+
+def _date_sql(key: str, out: str) -> str:
+    path = f"'$.{key}.\"$date\"'"
+    return (
+        f"json_exists(line, '$.{key}') AS has_{out}, "
+        f"CASE WHEN json_type(line, {path}) IN ('UBIGINT', 'BIGINT') THEN CAST(json_extract(line, {path}) AS BIGINT) END AS {out}_ms"
+    )
+
+
+def _ts_sql(out: str) -> str:
+    return f"CASE WHEN {out}_ms <> 0 THEN epoch_ms({out}_ms) END AS {out}"
+
+
+_OID_SQL = "CASE WHEN json_type(line, '$._id.\"$oid\"') = 'VARCHAR' THEN json_extract_string(line, '$._id.\"$oid\"') END AS oid"
+
+USERS_LOAD_SQL = f"""
+WITH p AS (
+  SELECT line_no, {_OID_SQL}, {_date_sql('createdDate', 'created_date')}, {_date_sql('lastLogin', 'last_login')},
+         json_exists(line, '$.role') AS has_role, json_extract_string(line, '$.role') AS role_raw,
+         json_extract_string(line, '$.state') AS state, json_extract_string(line, '$.signUpSource') AS sign_up_source,
+         json_exists(line, '$.active') AS has_active,
+         CASE WHEN json_type(line, '$.active') = 'BOOLEAN' THEN CAST(json_extract(line, '$.active') AS BOOLEAN) END AS active_raw
+  FROM {_well_formed_sql('users_export')}
+),
+firsts AS (SELECT * FROM p QUALIFY oid IS NULL OR line_no = min(line_no) OVER (PARTITION BY oid)),
+valid AS (
+  SELECT *, CASE WHEN has_role THEN upper(role_raw) ELSE 'CONSUMER' END AS role, {_uuid_sql('oid')} AS _id
+  FROM firsts
+  WHERE {_uuid_sql('oid')} IS NOT NULL
+    AND NOT (has_role AND role_raw IS NULL)
+    AND length(CASE WHEN has_role THEN upper(role_raw) ELSE 'CONSUMER' END) <= 20
+    AND coalesce(length(state), 0) <= 2
+    AND NOT (has_created_date AND created_date_ms IS NULL)
+    AND NOT (has_last_login AND last_login_ms IS NULL)
+)
+SELECT _id, state, {_ts_sql('created_date')}, {_ts_sql('last_login')}, role,
+       CASE WHEN has_active THEN active_raw ELSE false END AS active, sign_up_source
+FROM valid QUALIFY line_no = min(line_no) OVER (PARTITION BY _id)
+"""
+
+_MONEY_SQL = "TRY_CAST({x} AS DECIMAL(10,2))"
+_INT_SQL = "TRY_CAST(trunc(TRY_CAST({x} AS DECIMAL(38,18))) AS INTEGER)"
+_RECEIPT_MEASURES_SQL = [
+    ("points_earned", "pointsEarned", _MONEY_SQL),
+    ("bonus_points_earned", "bonusPointsEarned", _INT_SQL),
+    ("purchased_item_count", "purchasedItemCount", _INT_SQL),
+    ("total_spent", "totalSpent", _MONEY_SQL),
+]
+
+
+
+def _measure_sql(col: str) -> str:
+    conv = {c: f for c, _, f in _RECEIPT_MEASURES_SQL}[col]
+    return f"CASE WHEN has_{col} THEN {conv.format(x=col + '_raw')} ELSE {conv.format(x=repr('0'))} END AS {col}"
+
+
+# First line per receipt id with its orphan flag; needs ``dim_users`` in scope.
+RECEIPT_FIRST_LINES_SQL = f"""
+WITH p AS (
+  SELECT line_no, {_OID_SQL}, json_extract_string(line, '$.userId') AS user_oid, json_exists(line, '$.userId') AS has_user,
+         json_extract_string(line, '$.rewardsReceiptStatus') AS status,
+         json_extract_string(line, '$.bonusPointsEarnedReason') AS bonus_reason,
+         {', '.join(_date_sql(src, col) for col, src in _DATES)},
+         {', '.join(f"json_exists(line, '$.{src}') AS has_{col}, json_extract_string(line, '$.{src}') AS {col}_raw"
+                    for col, src, _ in _RECEIPT_MEASURES_SQL)}
+  FROM {_well_formed_sql('receipts_export')}
+),
+firsts AS (SELECT * FROM p QUALIFY oid IS NULL OR line_no = min(line_no) OVER (PARTITION BY oid))
+SELECT *, coalesce(user_oid <> '' AND coalesce({_uuid_sql('user_oid')} NOT IN (SELECT _id FROM dim_users), true), false) AS orphan
+FROM firsts
+"""
+
+RECEIPTS_LOAD_SQL = f"""
+WITH flagged AS ({RECEIPT_FIRST_LINES_SQL}),
+valid AS (
+  SELECT * FROM flagged
+  WHERE NOT orphan AND {_uuid_sql('oid')} IS NOT NULL AND NOT (has_user AND user_oid = '')
+    AND {' AND '.join(f"NOT (has_{col} AND {conv.format(x=col + '_raw')} IS NULL)" for col, _, conv in _RECEIPT_MEASURES_SQL)}
+    AND {' AND '.join(f"NOT (has_{col} AND {col}_ms IS NULL)" for col, _ in _DATES)}
+)
+SELECT {_uuid_sql('oid')} AS _id, {_uuid_sql('user_oid')} AS user_id,
+       {', '.join(_ts_sql(col) for col, _ in _DATES)},
+       {_measure_sql('points_earned')}, {_measure_sql('bonus_points_earned')}, bonus_reason AS bonus_points_reason,
+       {_measure_sql('purchased_item_count')}, {_measure_sql('total_spent')}, status AS rewards_receipt_status
+FROM valid QUALIFY line_no = min(line_no) OVER (PARTITION BY {_uuid_sql('oid')})
+"""
+
+LOAD_RECEIPTS_FROM_EXPORTS_SQL = f"WITH dim_users AS ({USERS_LOAD_SQL}), fact_receipts AS ({RECEIPTS_LOAD_SQL}) SELECT * FROM fact_receipts"
+
+WAREHOUSE_USERS_RECEIPTS_SQL = f"dim_users AS ({USERS_LOAD_SQL}), fact_receipts AS ({RECEIPTS_LOAD_SQL})"

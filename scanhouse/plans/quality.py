@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scanhouse import schemas
 from scanhouse.functions import values as V
 from scanhouse.functions.ids import object_id_to_uuid
+from scanhouse.plans.loads import RECEIPT_FIRST_LINES_SQL, USERS_LOAD_SQL, WAREHOUSE_USERS_RECEIPTS_SQL
 
 
 def null_share(df: DataFrame, column: str, name: str) -> DataFrame:
@@ -175,3 +176,28 @@ SELECT _id AS receipt_id, user_id, purchase_date, date_scanned, rewards_receipt_
 FROM fact_receipts
 WHERE CAST(date_scanned AS DATE) - CAST(purchase_date AS DATE) > 100
 """
+
+
+# The same checks stated over the raw export tables: the users and receipts loads
+# in SQL, then the check.
+
+
+DQ_MISSING_LAST_LOGIN_FROM_EXPORTS_SQL = f"WITH dim_users AS ({USERS_LOAD_SQL}) {DQ_MISSING_LAST_LOGIN_SQL}"
+DQ_LATE_SCANS_FROM_EXPORTS_SQL = f"WITH {WAREHOUSE_USERS_RECEIPTS_SQL} {DQ_LATE_SCANS_SQL}"
+LATE_SCANNED_RECEIPTS_FROM_EXPORTS_SQL = f"WITH {WAREHOUSE_USERS_RECEIPTS_SQL} {LATE_SCANNED_RECEIPTS_SQL}"
+
+ORPHAN_RECEIPTS_FROM_EXPORTS_SQL = f"""
+WITH dim_users AS ({USERS_LOAD_SQL}), flagged AS ({RECEIPT_FIRST_LINES_SQL})
+SELECT line_no, oid AS receipt_oid, user_oid,
+       CASE WHEN date_scanned_ms <> 0 THEN epoch_ms(date_scanned_ms) END AS date_scanned
+FROM flagged WHERE orphan
+"""
+
+DQ_ORPHAN_RECEIPTS_FROM_EXPORTS_SQL = f"""
+WITH dim_users AS ({USERS_LOAD_SQL}), flagged AS ({RECEIPT_FIRST_LINES_SQL})
+SELECT count(*) FILTER (WHERE orphan) AS orphan_receipts,
+       count(DISTINCT CASE WHEN orphan AND regexp_full_match(user_oid, '[0-9a-fA-F]{{24}}') THEN lower(substr(user_oid, 1, 16)) END)
+         AS unknown_users,
+       CAST(count(*) FILTER (WHERE orphan) AS DOUBLE) / nullif(count(DISTINCT oid), 0) AS orphan_share
+FROM flagged
+"""

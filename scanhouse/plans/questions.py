@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scanhouse.functions import values as V
 from scanhouse.operators.ranking import rank_within, top_k
+from scanhouse.plans.loads import USERS_LOAD_SQL, WAREHOUSE_USERS_RECEIPTS_SQL
 
 ACCEPTED_STATUSES = ("FINISHED", "REJECTED")
 
@@ -323,3 +324,12 @@ SELECT CAST(date_trunc('month', date_scanned) AS DATE) AS scan_month, brand_id,
 FROM branded WHERE date_scanned IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+
+# The same questions stated over the raw export tables: the users and receipts loads
+# in SQL, then the question.
+
+
+AVG_SPEND_BY_STATUS_FROM_EXPORTS_SQL = f"WITH {WAREHOUSE_USERS_RECEIPTS_SQL} {AVG_SPEND_BY_STATUS_SQL}"
+ITEMS_BY_STATUS_FROM_EXPORTS_SQL = f"WITH {WAREHOUSE_USERS_RECEIPTS_SQL} {ITEMS_BY_STATUS_SQL}"
+NEW_USER_COHORT_FROM_EXPORTS_SQL = f"WITH dim_users AS ({USERS_LOAD_SQL}) {NEW_USER_COHORT_SQL}"
