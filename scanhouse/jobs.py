@@ -20,9 +20,10 @@ from scanhouse.plans import quality as QA
 from scanhouse.plans import questions as Q
 from scanhouse.plans import reports as R
 from scanhouse.plans import warehouse as W
+from scanhouse.session import checkpoint
 from scanhouse.sources.exports import EXPORTS, export_path
-from scanhouse.streaming import receipts as S
 from scanhouse.sources.warehouse import Warehouse
+from scanhouse.streaming import receipts as S
 
 
 def _table_after(spark: SparkSession, source_dir: str, table: str, step) -> DataFrame:
@@ -89,6 +90,15 @@ def _lines(wh: Warehouse) -> DataFrame:
     return Q.branded_lines(t["fact_receipt_items"], t["fact_receipts"], t["dim_items"], t["dim_brands"])
 
 
+def _month_counts(wh: Warehouse) -> DataFrame:
+    """Branded lines per scan month and brand, aggregated in one pass and checkpointed.
+
+    The month-anchored questions read this twice (for the anchor and the answer);
+    materialising the small aggregate keeps the line tables to a single scan.
+    """
+    return checkpoint(Q.brand_month_counts(_lines(wh)))
+
+
 def _flagged_receipts(wh: Warehouse) -> DataFrame:
     return L.with_orphan_flag(L.first_receipt_lines(W.latest_staging(wh, "receipts")), wh.table("dim_users"))
 
@@ -182,12 +192,12 @@ def branded_receipt_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_brands_latest_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top five brands by branded lines in the latest branded scan month."""
-    return Q.top_brands_latest_month(_lines(_wh(spark, source_dir)))
+    return Q.top_brands_latest_month(_month_counts(_wh(spark, source_dir)))
 
 
 def top_brands_previous_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top five brands by branded lines in the month before the latest branded month."""
-    return Q.top_brands_previous_month(_lines(_wh(spark, source_dir)))
+    return Q.top_brands_previous_month(_month_counts(_wh(spark, source_dir)))
 
 
 def avg_spend_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,7 +235,7 @@ def approx_new_user_brand_receipts(spark: SparkSession, source_dir: str) -> Data
 
 def brand_rank_change(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leading brands' ranks in the latest branded month and the month before."""
-    return Q.brand_rank_change(_lines(_wh(spark, source_dir)))
+    return Q.brand_rank_change(_month_counts(_wh(spark, source_dir)))
 
 
 def top_brands_every_month(spark: SparkSession, source_dir: str) -> DataFrame:

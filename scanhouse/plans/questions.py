@@ -39,29 +39,29 @@ def branded_lines(
     )
 
 
-def latest_branded_month(lines: DataFrame) -> Column:
-    """First instant of the month of the latest branded scan, as a scalar subquery."""
-    return lines.select(V.month_start(F.max("date_scanned"))).scalar()
+def latest_month(counts: DataFrame) -> Column:
+    """The latest scan month with a branded line, as a scalar subquery over :func:`brand_month_counts`."""
+    return counts.select(F.max("scan_month")).scalar()
 
 
-def _brand_month_top(lines: DataFrame, start: Column, end: Column, k: int) -> DataFrame:
-    in_month = lines.filter((F.col("date_scanned") >= start) & (F.col("date_scanned") < end))
-    counts = in_month.groupBy("brand_id", F.col("brand_name").alias("name")).agg(
-        F.max("date_scanned").alias("last_scanned"), F.count(F.lit(1)).alias("line_count")
-    )
-    return top_k(counts, "line_count", k, ["brand_id"]).select("brand_id", "name", "last_scanned", "line_count")
+def _month_top(counts: DataFrame, month: Column, k: int) -> DataFrame:
+    in_month = counts.filter(F.col("scan_month") == month)
+    return top_k(in_month, "line_count", k, ["brand_id"]).select("brand_id", "name", "last_scanned", "line_count")
+
 
+def top_brands_latest_month(counts: DataFrame, k: int = 5) -> DataFrame:
+    """Top brands by branded lines scanned in the latest month that has a branded line.
 
-def top_brands_latest_month(lines: DataFrame, k: int = 5) -> DataFrame:
-    """Top brands by branded lines scanned in the latest month that has a branded line."""
-    anchor = latest_branded_month(lines)
-    return _brand_month_top(lines, anchor, V.shift_months(anchor, 1), k)
+    ``counts`` is :func:`brand_month_counts` of the branded lines. It is read twice,
+    for the anchor month and for the ranking, so callers materialise it once: it
+    holds one row per month and brand, however many lines there are.
+    """
+    return _month_top(counts, latest_month(counts), k)
 
 
-def top_brands_previous_month(lines: DataFrame, k: int = 5) -> DataFrame:
+def top_brands_previous_month(counts: DataFrame, k: int = 5) -> DataFrame:
     """Top brands by branded lines scanned in the month before the latest branded month."""
-    anchor = latest_branded_month(lines)
-    return _brand_month_top(lines, V.shift_months(anchor, -1), anchor, k)
+    return _month_top(counts, F.add_months(latest_month(counts), -1), k)
 
 
 def _status_filter(fact_receipts: DataFrame, statuses) -> DataFrame:
@@ -152,23 +152,21 @@ def top_brands_every_month(lines: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def brand_rank_change(lines: DataFrame, k: int = 5) -> DataFrame:
+def brand_rank_change(counts: DataFrame, k: int = 5) -> DataFrame:
     """Ranks of the leading brands in the latest branded month and the month before.
 
-    Brands are ranked within each of the two months over the aggregated per-brand
-    counts (one row per brand and month), then the brands in either top ``k`` are
-    paired across the months.
+    Brands are ranked within each of the two months over ``counts``
+    (:func:`brand_month_counts`, one row per brand and month), then the brands in
+    either top ``k`` are paired across the months.
     """
-    anchor = latest_branded_month(lines)
-    prev = V.shift_months(anchor, -1)
-    nxt = V.shift_months(anchor, 1)
-    two = lines.filter((F.col("date_scanned") >= prev) & (F.col("date_scanned") < nxt)).withColumn(
-        "which", F.when(F.col("date_scanned") >= anchor, F.lit("latest")).otherwise(F.lit("previous"))
-    )
-    counts = two.groupBy("which", "brand_id", F.col("brand_name").alias("name")).agg(
-        F.count(F.lit(1)).alias("cnt")
+    anchor = latest_month(counts)
+    two = counts.filter(
+        (F.col("scan_month") == anchor) | (F.col("scan_month") == F.add_months(anchor, -1))
+    ).select(
+        F.when(F.col("scan_month") == anchor, F.lit("latest")).otherwise(F.lit("previous")).alias("which"),
+        "brand_id", "name", F.col("line_count").alias("cnt"),
     )
-    ranked = rank_within(counts, ["which"], "cnt", ["brand_id"], "rnk")
+    ranked = rank_within(two, ["which"], "cnt", ["brand_id"], "rnk")
     pivot = ranked.groupBy("brand_id", "name").agg(
         F.max(F.when(F.col("which") == "latest", F.col("rnk"))).cast("int").alias("latest_rank"),
         F.max(F.when(F.col("which") == "previous", F.col("rnk"))).cast("int").alias("previous_rank"),

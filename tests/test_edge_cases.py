@@ -150,3 +150,22 @@ def test_deletions(spark, case_dir):
     assert got["fact_receipt_items"] == (6, 0, 0)
     assert got["dim_items"] == (3, 3, 1)
     assert got["dim_brands"] == (4, 3, 0)
+
+
+def test_month_anchored_brand_rankings(spark, case_dir):
+    """Only item I2 (code X, so brand B1) is branded; its two lines are R1 and R1's repeat, scanned 2021-02-01."""
+    b1 = "00000000-0000-0000-b100-000000000000"
+    latest = [tuple(r) for r in jobs.top_brands_latest_month(spark, case_dir).collect()]
+    assert [(r[0], r[1], r[3]) for r in latest] == [(b1, "Brand", 2)]
+    assert str(latest[0][2]) == "2021-02-01 00:00:00"
+    assert jobs.top_brands_previous_month(spark, case_dir).count() == 0
+    change = [tuple(r) for r in jobs.brand_rank_change(spark, case_dir).collect()]
+    assert change == [(b1, "Brand", 1, None, 2, 0, None)]
+
+
+def test_month_anchored_rankings_without_branded_lines(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("unbranded")
+    write_exports(str(folder), users=[user(U1)], receipts=[receipt(R1, U1, [{"barcode": "I9"}])])
+    assert jobs.top_brands_latest_month(spark, str(folder)).count() == 0
+    assert jobs.top_brands_previous_month(spark, str(folder)).count() == 0
+    assert jobs.brand_rank_change(spark, str(folder)).count() == 0
