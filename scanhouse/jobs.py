@@ -293,6 +293,11 @@ def late_scanned_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return QA.late_scanned_receipts(_wh(spark, source_dir).table("fact_receipts"))
 
 
+def scan_delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored receipts per bucket of the purchase-to-scan gap in days."""
+    return QA.scan_delay_distribution(_wh(spark, source_dir).table("fact_receipts"))
+
+
 def null_ratio_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of NULLs in every column of every warehouse table."""
     return QA.null_ratio_profile(_tables(_wh(spark, source_dir)))
@@ -347,6 +352,12 @@ def backfill_item_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.backfill_item_brands(wh.table("dim_items"), wh.table("dim_brands"), W.latest_staging(wh, "receipts"))
 
 
+def item_brands_by_barcode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items whose barcode matches a stored brand's barcode, with how that link compares to the code link."""
+    wh = _wh(spark, source_dir)
+    return M.item_brands_by_barcode(wh.table("dim_items"), wh.table("dim_brands"))
+
+
 def stream_ingest_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest the receipts export as a stream into the three receipt tables; return fact_receipts."""
     wh = _wh(spark, source_dir)

@@ -183,3 +183,43 @@ def backfill_item_brands(dim_items: DataFrame, dim_brands: DataFrame, receipts:
         .alias("brand_source"),
         F.col("_fill.brand_code").alias("backfill_brand_code"),
     )
+
+
+def item_brands_by_barcode(dim_items: DataFrame, dim_brands: DataFrame) -> DataFrame:
+    """Items whose barcode is also a stored brand's barcode, beside their brand-code link.
+
+    Brands carry barcodes of their own, so a brand whose barcode equals an item's
+    barcode is a second, independent candidate link for that item: ``link`` says
+    whether it ``agrees`` with the brand-code link, ``differs`` from it, or
+    ``fills`` an item that has none. When several stored brands share a barcode,
+    the one loaded first (smallest ``line_no``) is the candidate, so every item
+    meets at most one brand. Both sides are catalogues; the per-barcode
+    aggregation combines map-side and AQE picks the join from measured sizes.
+    """
+    by_barcode = (
+        dim_brands.filter(F.col("barcode").isNotNull())
+        .groupBy("barcode")
+        .agg(F.min_by(F.struct(F.col("_id").alias("id"), F.col("name").alias("name")), "line_no").alias("_b"))
+    )
+    return dim_items.join(by_barcode, "barcode").select(
+        F.col("_id").alias("item_id"),
+        "barcode",
+        "description",
+        F.col("brand_id").alias("code_brand_id"),
+        F.col("_b.id").alias("barcode_brand_id"),
+        F.col("_b.name").alias("barcode_brand_name"),
+        F.when(F.col("brand_id").isNull(), F.lit("fills"))
+        .when(F.col("brand_id") == F.col("_b.id"), F.lit("agrees"))
+        .otherwise(F.lit("differs"))
+        .alias("link"),
+    )
+
+
+# Items linked by barcode to the first stored brand with that barcode, over the stored tables.
+ITEM_BRANDS_BY_BARCODE_SQL = """
+WITH b AS (SELECT barcode, arg_min(_id, line_no) AS barcode_brand_id, arg_min(name, line_no) AS barcode_brand_name
+           FROM dim_brands WHERE barcode IS NOT NULL GROUP BY barcode)
+SELECT i._id AS item_id, i.barcode, i.description, i.brand_id AS code_brand_id, b.barcode_brand_id, b.barcode_brand_name,
+       CASE WHEN i.brand_id IS NULL THEN 'fills' WHEN i.brand_id = b.barcode_brand_id THEN 'agrees' ELSE 'differs' END AS link
+FROM dim_items i JOIN b ON i.barcode = b.barcode
+"""

@@ -7,7 +7,7 @@ stand in for the keys and references a relational database would enforce.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanhouse import schemas
@@ -52,6 +52,51 @@ def late_scanned_receipts(fact_receipts: DataFrame, days: int = 100) -> DataFram
     )
 
 
+# Upper bounds, in calendar days, of the gap buckets of scan_delay_distribution; longer
+# gaps fall in a last, open bucket.
+SCAN_DELAY_BOUNDS = (0, 7, 30, 100, 150, 365, 1000)
+
+
+def _delay_bucket(gap: Column, bounds: tuple[int, ...]) -> tuple[Column, Column, Column, Column]:
+    """Order, label, lower and upper bound (NULL when open) of the bucket holding ``gap``."""
+    order = F.when(gap.isNull(), F.lit(len(bounds) + 2)).when(gap < 0, F.lit(0))
+    lower = F.when(gap.isNull(), F.lit(None)).when(gap < 0, F.lit(None))
+    upper = F.when(gap.isNull(), F.lit(None)).when(gap < 0, F.lit(-1))
+    label = F.when(gap.isNull(), F.lit("unknown")).when(gap < 0, F.lit("negative"))
+    low = 0
+    for i, b in enumerate(bounds):
+        order = order.when(gap <= b, F.lit(i + 1))
+        lower, upper = lower.when(gap <= b, F.lit(low)), upper.when(gap <= b, F.lit(b))
+        label = label.when(gap <= b, F.lit(str(b) if low == b else f"{low}-{b}"))
+        low = b + 1
+    order = order.otherwise(F.lit(len(bounds) + 1))
+    lower, upper = lower.otherwise(F.lit(low)), upper.otherwise(F.lit(None))
+    label = label.otherwise(F.lit(f"over {bounds[-1]}"))
+    return order, label, lower.cast("int"), upper.cast("int")
+
+
+def scan_delay_distribution(fact_receipts: DataFrame, bounds: tuple[int, ...] = SCAN_DELAY_BOUNDS) -> DataFrame:
+    """Stored receipts per bucket of the calendar-day gap between purchase and scan.
+
+    Shows how the gap is spread, so a late-scan threshold can be set from the data
+    rather than fixed. Buckets: ``negative`` (scanned before the purchase day), one
+    per bound (from the previous bound + 1 up to it; ``0`` is same-day), ``over N``
+    and ``unknown`` (either date missing). Only buckets holding a receipt appear.
+    ``share`` is the bucket's part of all stored receipts. One aggregation over one
+    scan; tasks combine their counts before the shuffle.
+    """
+    order, label, lower, upper = _delay_bucket(V.day_gap(F.col("date_scanned"), F.col("purchase_date")), bounds)
+    total = fact_receipts.select(F.count(F.lit(1))).scalar()
+    return (
+        fact_receipts.groupBy(
+            order.alias("bucket_order"), label.alias("bucket"), lower.alias("min_days"), upper.alias("max_days")
+        )
+        .agg(F.count(F.lit(1)).alias("receipts"))
+        .select("bucket_order", "bucket", "min_days", "max_days", "receipts",
+                F.try_divide(F.col("receipts"), total).cast("double").alias("share"))
+    )
+
+
 def dq_report(dim_users: DataFrame, dim_brands: DataFrame, fact_receipts: DataFrame, dim_items: DataFrame,
               days: int = 100) -> DataFrame:
     """The four stored-table checks in one row, each a scalar subquery over its own table."""
@@ -178,6 +223,27 @@ WHERE CAST(date_scanned AS DATE) - CAST(purchase_date AS DATE) > 100
 """
 
 
+_SCAN_DELAY_CTES = """gaps AS (SELECT CAST(date_scanned AS DATE) - CAST(purchase_date AS DATE) AS gap FROM fact_receipts),
+buckets AS (
+  SELECT CASE WHEN gap IS NULL THEN 9 WHEN gap < 0 THEN 0 WHEN gap = 0 THEN 1 WHEN gap <= 7 THEN 2
+              WHEN gap <= 30 THEN 3 WHEN gap <= 100 THEN 4 WHEN gap <= 150 THEN 5 WHEN gap <= 365 THEN 6
+              WHEN gap <= 1000 THEN 7 ELSE 8 END AS bucket_order
+  FROM gaps
+)"""
+
+_SCAN_DELAY_SELECT = """
+SELECT bucket_order,
+       ['negative', '0', '1-7', '8-30', '31-100', '101-150', '151-365', '366-1000', 'over 1000', 'unknown'][bucket_order + 1] AS bucket,
+       CAST([NULL, 0, 1, 8, 31, 101, 151, 366, 1001, NULL][bucket_order + 1] AS INTEGER) AS min_days,
+       CAST([-1, 0, 7, 30, 100, 150, 365, 1000, NULL, NULL][bucket_order + 1] AS INTEGER) AS max_days,
+       count(*) AS receipts,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM fact_receipts) AS share
+FROM buckets GROUP BY bucket_order
+"""
+
+# Receipts per purchase-to-scan gap bucket, for the default bounds.
+SCAN_DELAY_DISTRIBUTION_SQL = f"WITH {_SCAN_DELAY_CTES} {_SCAN_DELAY_SELECT}"
+
 # The same checks stated over the raw export tables: the users and receipts loads
 # in SQL, then the check.
 
@@ -201,3 +267,5 @@ SELECT count(*) FILTER (WHERE orphan) AS orphan_receipts,
        CAST(count(*) FILTER (WHERE orphan) AS DOUBLE) / nullif(count(DISTINCT oid), 0) AS orphan_share
 FROM flagged
 """
+
+SCAN_DELAY_DISTRIBUTION_FROM_EXPORTS_SQL = f"WITH {WAREHOUSE_USERS_RECEIPTS_SQL}, {_SCAN_DELAY_CTES} {_SCAN_DELAY_SELECT}"

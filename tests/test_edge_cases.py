@@ -169,3 +169,36 @@ def test_month_anchored_rankings_without_branded_lines(spark, tmp_path_factory):
     assert jobs.top_brands_latest_month(spark, str(folder)).count() == 0
     assert jobs.top_brands_previous_month(spark, str(folder)).count() == 0
     assert jobs.brand_rank_change(spark, str(folder)).count() == 0
+
+
+def test_item_brands_by_barcode_and_scan_delays(spark, tmp_path_factory):
+    """Brands whose own barcodes equal item barcodes: one agreeing, one differing and one filling link."""
+    day = 86_400_000
+    scan = 1612137600000
+    folder = tmp_path_factory.mktemp("barcodes")
+    brands = [
+        brand(B1, "I1", code="X", name="One"),
+        brand(B2, "I2", name="Two"),
+        brand(B3, "I3", code="Y", name="Three"),
+    ]
+    items = [{"barcode": "I1", "brandCode": "X"}, {"barcode": "I2", "brandCode": "Y"}, {"barcode": "I3"}, {"barcode": "I4"}]
+    receipts = [
+        receipt(R1, U1, items, purchaseDate={"$date": scan}),
+        receipt(R2, U1, purchaseDate={"$date": scan - 5 * day}),
+        receipt(R3, U1, purchaseDate={"$date": scan + 2 * day}),
+        receipt(R4, U1, purchaseDate={"$date": scan - 2000 * day}),
+        receipt(R5, U1),
+    ]
+    write_exports(str(folder), users=[user(U1)], brands=brands, receipts=receipts)
+    uuid = lambda o: "00000000-0000-0000-" + o[:4] + "-" + o[4:16]
+    got = {r.barcode: (r.code_brand_id, r.barcode_brand_id, r.barcode_brand_name, r.link)
+           for r in jobs.item_brands_by_barcode(spark, str(folder)).collect()}
+    assert got == {
+        "I1": (uuid(B1), uuid(B1), "One", "agrees"),
+        "I2": (uuid(B3), uuid(B2), "Two", "differs"),
+        "I3": (None, uuid(B3), "Three", "fills"),
+    }
+    buckets = {r.bucket: (r.min_days, r.max_days, r.receipts) for r in jobs.scan_delay_distribution(spark, str(folder)).collect()}
+    assert buckets == {
+        "0": (0, 0, 1), "1-7": (1, 7, 1), "negative": (None, -1, 1), "over 1000": (1001, None, 1), "unknown": (None, None, 1),
+    }

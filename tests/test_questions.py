@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from scanhouse import jobs, schemas
+from scanhouse.plans import maintenance as M
 from scanhouse.plans import quality as QA
 from scanhouse.plans import questions as Q
 from scanhouse.plans import warehouse as W
@@ -49,6 +50,8 @@ CASES = [
     ("dq_late_scans", QA.DQ_LATE_SCANS_SQL, False),
     ("dq_unbranded_items", QA.DQ_UNBRANDED_ITEMS_SQL, False),
     ("late_scanned_receipts", QA.LATE_SCANNED_RECEIPTS_SQL, False),
+    ("scan_delay_distribution", QA.SCAN_DELAY_DISTRIBUTION_SQL, False),
+    ("item_brands_by_barcode", M.ITEM_BRANDS_BY_BARCODE_SQL, False),
 ]
 
 
@@ -95,3 +98,11 @@ def test_null_profile_and_alerts(spark, sf001, con):
 
 def test_late_list_matches_count(spark, sf001):
     assert jobs.late_scanned_receipts(spark, sf001).count() == jobs.dq_late_scans(spark, sf001).first()[0]
+
+
+def test_scan_delay_buckets_cover_every_receipt(spark, sf001):
+    rows = jobs.scan_delay_distribution(spark, sf001).collect()
+    assert sum(r.receipts for r in rows) == jobs.load_receipts(spark, sf001).count()
+    assert math.isclose(sum(r.share for r in rows), 1.0)
+    late = sum(r.receipts for r in rows if r.min_days is not None and r.min_days > 100)
+    assert late == jobs.dq_late_scans(spark, sf001).first()[0]
