@@ -39,9 +39,10 @@ def stable_uuid(*parts: Column) -> Column:
     """A deterministic UUID-shaped key from the MD5 of the given parts.
 
     Used for surrogate keys (items by barcode, receipt lines by line and position)
-    so that reruns and restarts produce the same key and can be skipped.
+    so that reruns and restarts produce the same key and can be skipped. The key
+    depends only on the values and their order, never on the columns' names.
     """
-    h = F.md5(F.to_json(F.struct(*parts)))
+    h = F.md5(F.to_json(F.struct(*[p.alias(f"_{i}") for i, p in enumerate(parts)])))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),

@@ -244,6 +244,26 @@ def usable_barcode(item: Column) -> Column:
     return bc.isNotNull() & (bc != "")
 
 
+ITEM_BARCODE_MAX = 50
+
+
+def item_barcode_too_long(barcode: Column) -> Column:
+    return too_long(barcode, ITEM_BARCODE_MAX)
+
+
+def item_key(barcode: Column) -> Column:
+    """The dim_items ``_id`` of a receipt line's barcode; NULL when the items load rejects it.
+
+    The items load stores every usable barcode of every well-formed receipt line
+    under ``stable_uuid(barcode)`` and rejects only barcodes over the length limit.
+    Receipt items come from those same lines, so their link is computed from the
+    barcode instead of looked up: no shuffle of every item row by barcode, and no
+    skew when one barcode is on a third of all lines. ``foreign_key_violations``
+    checks the links against the stored items.
+    """
+    return F.when(~item_barcode_too_long(barcode), stable_uuid(barcode))
+
+
 def brand_code_owner(dim_brands: DataFrame) -> DataFrame:
     """For each brand code, the brand loaded first (smallest line_no): one row per code."""
     return (
@@ -278,7 +298,7 @@ def build_items(receipts: DataFrame, dim_brands: DataFrame) -> DataFrame:
         "description",
         "category",
         "brand_id",
-        reasons((too_long(F.col("barcode"), 50), "barcode over 50 characters")).alias("_reason"),
+        reasons((item_barcode_too_long(F.col("barcode")), f"barcode over {ITEM_BARCODE_MAX} characters")).alias("_reason"),
     )
     return _outcome(checked, "dim_items", "")
 
@@ -289,17 +309,18 @@ _ITEM_MONEY = [("final_price", "finalPrice", "0"), ("item_price", "itemPrice", "
 _ITEM_INTS = [("quantity_purchased", "quantityPurchased", "1"), ("user_flagged_quantity", "userFlaggedQuantity", "1")]
 
 
-def build_receipt_items(receipts: DataFrame, fact_receipts: DataFrame, dim_items: DataFrame) -> DataFrame:
+def build_receipt_items(receipts: DataFrame, fact_receipts: DataFrame) -> DataFrame:
     """Outcome of the receipt-items load: every barcoded item of every line of a stored receipt.
 
     A receipt exported twice contributes its items twice; lines of receipts that
-    are not stored are ``skipped``.
+    are not stored are ``skipped``. Items link to dim_items as the items load
+    builds it from the same export (see :func:`item_key`).
     """
     stored = fact_receipts.select(F.col("_id").alias("receipt_id"))
     lines = receipt_lines(receipts)
     skipped = skipped_outcome(lines.join(stored, "receipt_id", "left_anti"))
     contributing = lines.join(stored, "receipt_id", "left_semi")
-    return receipt_item_outcome(contributing, dim_items).unionByName(skipped, allowMissingColumns=True)
+    return receipt_item_outcome(contributing).unionByName(skipped, allowMissingColumns=True)
 
 
 def receipt_lines(receipts: DataFrame) -> DataFrame:
@@ -317,14 +338,13 @@ def skipped_outcome(lines: DataFrame) -> DataFrame:
     )
 
 
-def receipt_item_outcome(contributing: DataFrame, dim_items: DataFrame) -> DataFrame:
+def receipt_item_outcome(contributing: DataFrame) -> DataFrame:
     """One outcome row per barcoded item object of the given lines (``line_no``, ``receipt_id``, ``items``)."""
     item = F.col("item")
     exploded = (
         contributing.select("line_no", "receipt_id", F.posexplode("items").alias("position", "item"))
         .filter(item.isNotNull() & usable_barcode(item))
-        .withColumn("barcode", item["barcode"])
-        .join(dim_items.select("barcode", F.col("_id").alias("item_id")), "barcode", "left")
+        .withColumn("item_id", item_key(item["barcode"]))
     )
     cols: list[Column] = [
         "line_no",

@@ -118,7 +118,7 @@ def load_receipt_items_step(run: Run) -> DataFrame:
     return apply_outcome(
         run,
         "fact_receipt_items",
-        L.build_receipt_items(run.staged("receipts"), wh.table("fact_receipts"), wh.table("dim_items")),
+        L.build_receipt_items(run.staged("receipts"), wh.table("fact_receipts")),
     )
 
 

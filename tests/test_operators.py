@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scanhouse.functions import json_text as J
 from scanhouse.functions import values as V
-from scanhouse.functions.ids import object_id_to_uuid
+from scanhouse.functions.ids import object_id_to_uuid, stable_uuid
 from scanhouse.operators.dedup import first_per_either_key, first_per_key
 from scanhouse.sources import exports as X
 
@@ -91,3 +91,16 @@ def test_item_maps_keep_positions(spark):
     df = spark.createDataFrame([('[{"b":"1"}, 5, null, {"b":null}]',)], "t string")
     got = df.select(J.item_maps(F.col("t"))).first()[0]
     assert got == [{"b": "1"}, None, None, {"b": None}]
+
+
+def test_stable_uuid_depends_on_values_only(spark):
+    df = spark.createDataFrame([("A1", {"barcode": "A1"}), (" ", {"barcode": " "})], "barcode string, item map<string,string>")
+    rows = df.select(
+        stable_uuid(F.col("barcode")).alias("by_column"),
+        stable_uuid(F.col("item")["barcode"]).alias("by_map"),
+        stable_uuid(F.col("barcode"), F.lit(1)).alias("two_parts"),
+    ).collect()
+    assert all(r.by_column == r.by_map for r in rows)
+    assert all(r.by_column != r.two_parts for r in rows)
+    assert len({r.by_column for r in rows}) == 2
+    assert all(len(r.by_column) == 36 and r.by_column.count("-") == 4 for r in rows)
