@@ -40,9 +40,16 @@ def stable_uuid(*parts: Column) -> Column:
 
     Used for surrogate keys (items by barcode, receipt lines by line and position)
     so that reruns and restarts produce the same key and can be skipped. The key
-    depends only on the values and their order, never on the columns' names.
+    depends only on the values and their order, never on the columns' names. Each
+    part is written as ``<length>:<text>`` (``~`` for NULL) before hashing, so no
+    two different value lists give the same input, and every step is a built-in
+    string function that runs inside generated code.
     """
-    h = F.md5(F.to_json(F.struct(*[p.alias(f"_{i}") for i, p in enumerate(parts)])))
+    tokens = []
+    for p in parts:
+        text = p.cast("string")
+        tokens.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("~")))
+    h = F.md5(F.concat_ws(",", *tokens))
     return F.concat_ws(
         "-",
         F.substring(h, 1, 8),

@@ -344,7 +344,8 @@ def receipt_item_outcome(contributing: DataFrame) -> DataFrame:
     exploded = (
         contributing.select("line_no", "receipt_id", F.posexplode("items").alias("position", "item"))
         .filter(item.isNotNull() & usable_barcode(item))
-        .withColumn("item_id", item_key(item["barcode"]))
+        .withColumn("barcode", item["barcode"])
+        .withColumn("item_id", item_key(F.col("barcode")))
     )
     cols: list[Column] = [
         "line_no",
