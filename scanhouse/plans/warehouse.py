@@ -44,7 +44,7 @@ class Run:
 def stage_exports(spark: SparkSession, source_dir: str, run: Run) -> None:
     """Parse each export once and store the parsed lines; later steps never re-parse JSON."""
     for export in X.EXPORTS:
-        parsed = PARSERS[export](X.read_export_lines(spark, source_dir, export))
+        parsed = X.for_staging(PARSERS[export](X.read_export_lines(spark, source_dir, export)))
         run.wh.write_new(run.wh.run_path(run.run_id, f"staging/{export}"), parsed)
 
 

@@ -97,6 +97,25 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return framed(lines).filter(~F.col("well_formed")).select(*LINE_COLUMNS)
 
 
+def line_digest(line: Column) -> Column:
+    """SHA-256 of a line's trimmed text: lines differing only in surrounding blanks share it."""
+    return F.sha2(J.trimmed(line), 256)
+
+
+def for_staging(parsed: DataFrame) -> DataFrame:
+    """Parsed lines as they are staged: raw text only for malformed lines, a digest for the rest.
+
+    Well-formed lines live on in their parsed columns, and the only later use of
+    their text is to tell whether two lines are equal, which the digest answers.
+    Staging so copies raw text only for the lines that go to quarantine, not the
+    whole export.
+    """
+    wf = F.col("well_formed")
+    return parsed.withColumn("line_sha256", F.when(wf, line_digest(F.col("line")))).withColumn(
+        "line", F.when(~wf, F.col("line"))
+    )
+
+
 def _key_columns() -> list[Column]:
     """Top-level key names, and those holding JSON null, for presence profiles."""
     frame = F.col("_frame")
