@@ -122,6 +122,16 @@ def partition_receipts_by_month(wh: Warehouse) -> DataFrame:
     return out[0].unionByName(out[1])
 
 
+# Rows per scan month of both fact tables, a line taking its receipt's month, over the stored tables.
+PARTITION_RECEIPTS_BY_MONTH_SQL = """
+WITH months AS (SELECT _id, CAST(date_trunc('month', date_scanned) AS DATE) AS scan_month FROM fact_receipts)
+SELECT 'fact_receipts' AS table_name, scan_month, count(*) AS rows FROM months GROUP BY scan_month
+UNION ALL
+SELECT 'fact_receipt_items', m.scan_month, count(*)
+FROM fact_receipt_items i LEFT JOIN months m ON i.receipt_id = m._id GROUP BY m.scan_month
+"""
+
+
 SUMMARY_DDL = (
     "scan_month date, brand_id string, name string, line_count bigint, receipt_count bigint, "
     "user_count bigint, total_final_price decimal(20,2), total_quantity bigint"

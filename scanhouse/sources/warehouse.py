@@ -29,6 +29,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    Without it every task writes one file per partition value it holds. The
+    rebalance hint shuffles by those columns and lets AQE split a value that holds
+    a large share of the rows over several tasks and merge small ones.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 def location_for(spark: SparkSession, source_dir: str) -> str:
     """The warehouse folder for exports under ``source_dir``, inside the shared work folder."""
     src = source_dir if "://" in source_dir else os.path.abspath(source_dir)
@@ -86,6 +96,8 @@ class Warehouse:
                 c = F.col(f"b.{k}").eqNullSafe(F.col(f"s.{k}"))
                 cond = c if cond is None else cond & c
             batch = b.join(stored, cond, "left_anti")
+        if partition_by:
+            batch = _rebalanced(batch, partition_by)
         w = batch.write.mode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)
@@ -93,6 +105,8 @@ class Warehouse:
 
     def write_new(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` to a location that must not exist yet, and read it back."""
+        if partition_by:
+            df = _rebalanced(df, partition_by)
         w = df.write.mode("errorifexists")
         if partition_by:
             w = w.partitionBy(*partition_by)

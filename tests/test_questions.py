@@ -52,6 +52,7 @@ CASES = [
     ("late_scanned_receipts", QA.LATE_SCANNED_RECEIPTS_SQL, False),
     ("scan_delay_distribution", QA.SCAN_DELAY_DISTRIBUTION_SQL, False),
     ("item_brands_by_barcode", M.ITEM_BRANDS_BY_BARCODE_SQL, False),
+    ("partition_receipts_by_month", M.PARTITION_RECEIPTS_BY_MONTH_SQL, False),
 ]
 
 
