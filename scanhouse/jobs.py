@@ -22,13 +22,23 @@ from scanhouse.plans import reports as R
 from scanhouse.plans import warehouse as W
 from scanhouse.session import checkpoint
 from scanhouse.sources.exports import EXPORTS, export_path
-from scanhouse.sources.warehouse import Warehouse
+from scanhouse.sources.warehouse import Warehouse, location_for
 from scanhouse.streaming import receipts as S
 
 
 def _table_after(spark: SparkSession, source_dir: str, table: str, step) -> DataFrame:
-    wh = W.warehouse_for(spark, source_dir)
-    W.rerun_step(wh, step)  # stored rows are skipped, so this adds nothing after a full build
+    """Run one load and return its table.
+
+    Without a complete warehouse the full build runs, this load among the others
+    in dependency order; otherwise the load runs again over the latest staging,
+    where insert-if-absent skips every stored row.
+    """
+    wh = Warehouse(spark, location_for(spark, source_dir))
+    with W.build_lock:
+        if wh.is_complete():
+            W.rerun_step(wh, step)
+        else:
+            W.build_warehouse(spark, source_dir, wh)
     return wh.table(table).select(*schemas.column_names(table))
 
 
