@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import collections
 import datetime
+import os
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import read_lines
-from model import Model
+from model import Model, parse_line, text_of
 
 from scanhouse import jobs, schemas
 from scanhouse.plans import warehouse as W
@@ -131,3 +133,53 @@ def test_warehouse_keys_and_references_hold(spark, loaded):
     folder, _, _ = loaded
     assert jobs.key_violations(spark, folder).count() == 0
     assert jobs.foreign_key_violations(spark, folder).count() == 0
+
+
+def test_merge_users_matches_model(spark, loaded):
+    """Users landed up to the cutoff, plus later users whose id they do not hold, unchanged."""
+    folder, _, _ = loaded
+    t = pq.read_table(os.path.join(folder, "users_export.parquet"), columns=["line_no", "landed_at", "line"]).to_pydict()
+    cutoff = datetime.datetime(2020, 12, 1, tzinfo=datetime.timezone.utc)
+    lines = list(zip(t["line_no"], t["landed_at"], t["line"]))
+    before = Model([(n, x) for n, at, x in lines if at <= cutoff], [], []).users
+    after = Model([(n, x) for n, at, x in lines if at > cutoff], [], []).users
+    held = {u["_id"] for u in before}
+    merged = before + [u for u in after if u["_id"] not in held]
+    for u in merged:
+        u["created_date"], u["last_login"] = _ts(u["created_ms"]), _ts(u["last_login_ms"])
+    cols = ["state", "created_date", "last_login", "role", "active", "sign_up_source"]
+    got = [r.asDict() for r in jobs.merge_users_export(spark, folder).collect()]
+    assert len(got) == len(merged)
+    assert _keyed(got, "_id", cols) == _keyed(merged, "_id", cols)
+    assert jobs.merge_users_export(spark, folder).count() == len(merged)
+
+
+def test_backfill_item_brands_matches_brute_force(spark, loaded):
+    """Unbranded items take the brand of the earliest later sighting whose code a stored brand owns."""
+    folder, _, m = loaded
+    owner = {}
+    for b in sorted(m.brands, key=lambda b: b["line_no"]):
+        if b["brand_code"] is not None:
+            owner.setdefault(b["brand_code"], b["_id"])
+    fill = {}
+    for ln, line in sorted(read_lines(folder, "receipts")):
+        o = parse_line(line)
+        if o is None:
+            continue
+        for it in m._item_list(o):
+            if not isinstance(it, dict):
+                continue
+            bc, code = text_of(it.get("barcode")), text_of(it.get("brandCode"))
+            if bc and code in owner and bc not in fill:
+                fill[bc] = (owner[code], code)
+    want = {}
+    for i in m.items:
+        if i["brand_id"] is not None:
+            want[i["barcode"]] = (i["brand_id"], i["brand_id"], "first_sighting", None)
+        elif i["barcode"] in fill:
+            want[i["barcode"]] = (None, *fill[i["barcode"]][:1], "later_sighting", fill[i["barcode"]][1])
+        else:
+            want[i["barcode"]] = (None, None, None, None)
+    got = {r.barcode: (r.original_brand_id, r.brand_id, r.brand_source, r.backfill_brand_code)
+           for r in jobs.backfill_item_brands(spark, folder).collect()}
+    assert got == want
