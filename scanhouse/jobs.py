@@ -240,7 +240,8 @@ def top_brands_by_new_user_receipts(spark: SparkSession, source_dir: str) -> Dat
 def approx_new_user_brand_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct new-cohort receipts for every brand name."""
     wh = _wh(spark, source_dir)
-    return Q.approx_new_user_brand_receipts(_lines(wh), wh.table("dim_users"))
+    cohort = checkpoint(Q.cohort_lines(_lines(wh), wh.table("dim_users")).select("brand_name", "receipt_id"))
+    return Q.approx_brand_receipts(cohort)
 
 
 def brand_rank_change(spark: SparkSession, source_dir: str) -> DataFrame:
