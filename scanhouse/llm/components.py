@@ -1,0 +1,30 @@
+"""Connected components of a graph that is too large for one machine."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scanhouse.session import checkpoint
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of the undirected ``edges`` (a, b); root is the smallest node reachable.
+
+    Each round first ties the larger neighbours of every node to its smallest one,
+    then the smaller neighbours and the node itself, until each component is a star
+    around its smallest node. A node with very many neighbours is one key of the
+    joins, which Spark splits; the minima combine before the shuffle.
+    """
+    edges = checkpoint(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while (state := edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before = state
+        both = edges.union(edges.select("b", "a"))
+        nearest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        large = both.join(nearest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(lowest, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = checkpoint(small.union(lowest).distinct())
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(roots)
