@@ -8,17 +8,16 @@ the document, which tells a question with new parameters from a chance likeness.
 
 from __future__ import annotations
 
-import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from scanhouse.llm.frames import broadcast_up_to, read_table
-from scanhouse.llm.words import PIECE, word_lists
+from scanhouse.llm.words import SPACES, mixed, pieces, word_hashes
 from scanhouse.session import checkpoint
 
 WINDOW = 5
@@ -26,60 +25,48 @@ WINDOW = 5
 MIN_SHARE = 0.6
 #: Window hashes that one scan of the documents looks for; more take several scans.
 HASHES_PER_SCAN = 4_000_000
-#: Words whose templates a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: White space and ASCII punctuation count for nothing in a template.
+SKIPPED = SPACES.copy()
+SKIPPED[list(string.punctuation.encode())] = True
 
-EDGES = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~«»“”„‘’–—…¿¡•"
-NUMBER = re.compile(r"[+-]?\d[\d.,:/]*(?:[a-zA-Z%°µ]{1,4})?")
-UNITS = frozenset(
+UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles g kg mg gram grams kilogram kilograms lb lbs pound"
     " pounds oz ounce ounces ton tons tonnes l ml liter liters litre litres gallon gallons s sec second seconds min minute"
     " minutes h hour hours day days week weeks month months year years dollar dollars euro euros cent cents usd eur percent"
     " degree degrees celsius fahrenheit watt watts volt volts amp amps hz khz mhz ghz mph kmh joule joules newton newtons".split()
 )
-PLAIN, NUMERIC, NAME, BLANK = 0, 1, 2, 3
-NUMBER_CODE, UNIT_CODE, NAME_CODE = (xxh64_intdigest(f"<{x}>") for x in ("number", "unit", "name"))
-
-
-class Templates(dict):
-    """Words seen so far, numbered, with what each looks like in a template."""
-
-    def __init__(self) -> None:
-        most = REMEMBERED + PIECE  # no piece has more words than bytes
-        self.core: list[str] = []
-        self.code, self.kind = np.zeros(most, np.uint64), np.zeros(most, np.int8)
-        self.ends, self.unit = np.zeros(most, bool), np.zeros(most, bool)
-
-    def __missing__(self, word: bytes) -> int:
-        text, n = word.decode("utf-8", "replace"), len(self.core)
-        core = text.strip(EDGES)
-        low = core.lower()
-        self.core.append(core)
-        self.code[n] = xxh64_intdigest(low)
-        self.kind[n] = (
-            BLANK if not core else NUMERIC if NUMBER.fullmatch(core)
-            else NAME if len(core) > 1 and core[0].isupper() and core[1:].islower() else PLAIN)
-        self.ends[n] = text.rstrip("\"')]}»”’")[-1:] in tuple(".!?:")
-        self.unit[n] = low in UNITS
-        self[word] = n
-        return n
-
-    def windows(self, words: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Window hashes of a text, its template words by number, and which of them fill a slot."""
-        at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        kind = self.kind[at]
-        starts = np.concatenate(([True], self.ends[at][:-1]))[: len(at)]
-        shown = kind != BLANK
-        at, kind, starts = at[shown], kind[shown], starts[shown]
-        code = self.code[at]
-        unit = self.unit[at] & np.concatenate(([False], kind[:-1] == NUMERIC))[: len(at)]
-        name = (kind == NAME) & ~starts
-        code[kind == NUMERIC], code[unit], code[name] = NUMBER_CODE, UNIT_CODE, NAME_CODE
-        hashes = np.zeros(max(0, len(code) - width + 1), np.uint64)
-        for i in range(width):
-            hashes = (hashes + code[i : i + len(hashes)]) * np.uint64(0x9E3779B97F4A7C15)
-            hashes ^= hashes >> np.uint64(29)
-        return hashes, at, (kind == NUMERIC) | unit | name
+UNIT_HASHES = word_hashes(" ".join(UNITS).encode())[0]
+NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = word_hashes(b"<number> <unit> <name>")[0]
+
+
+def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The template words of a text by hash, which of them fill a slot, and where they begin and end.
+
+    A number is a word that begins with a digit; a unit follows a number; a name is a
+    word within a sentence whose first letter alone is a capital (A-Z).
+    """
+    words, begin, end = word_hashes(text, SKIPPED)
+    if not len(words):
+        return words, begin.astype(bool), begin, end
+    data = np.frombuffer(text + b" ", np.uint8)
+    capital = (data >= 65) & (data <= 90)
+    capitals = np.cumsum(capital)
+    name = capital[begin] & (capitals[end - 1] == capitals[begin]) & (end - begin > 1)
+    name[1:] &= ~np.isin(data[end[:-1]], list(b".!?:"))
+    name[0] = False
+    number = (data[begin] >= 48) & (data[begin] <= 57)
+    unit = np.zeros(len(words), bool)
+    after = np.flatnonzero(number[:-1]) + 1
+    unit[after] = np.isin(words[after], UNIT_HASHES)
+    words[name], words[number], words[unit] = NAME_SLOT, NUMBER_SLOT, UNIT_SLOT
+    return words, name | number | unit, begin, end
+
+
+def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(max(0, len(words) - width + 1), np.uint64)
+    for i in range(width):
+        hashes = mixed(hashes + words[i : i + len(hashes)])
+    return hashes
 
 
 def template_windows(df: DataFrame, id_col: str, text_col: str, width: int = WINDOW, wanted: np.ndarray | None = None) -> DataFrame:
@@ -91,27 +78,27 @@ def template_windows(df: DataFrame, id_col: str, text_col: str, width: int = WIN
     sent = df.sparkSession.sparkContext.broadcast(wanted)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates, looked_for = Templates(), sent.value
+        looked_for = sent.value
         for batch in batches:
             ids, places, hashes, slots = [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                before, rest = 0, []
-                for words in word_lists(text.as_py()):
-                    if len(templates) > REMEMBERED:
-                        templates = Templates()
-                    words = rest + words
-                    keys, at, slot = templates.windows(words, width)
+                before, rest = 0, b""
+                for piece in pieces(text.as_py()):
+                    piece = rest + piece
+                    words, slot, begin, end = template(piece)
+                    keys = window_hashes(words, width)
                     hits = np.arange(len(keys))
-                    if looked_for is not None and len(looked_for):
+                    if looked_for is not None:
                         near = np.minimum(np.searchsorted(looked_for, keys), len(looked_for) - 1)
                         hits = np.flatnonzero(looked_for[near] == keys)
                     for i in hits.tolist():
                         ids.append(row)
                         places.append(before + i)
                         hashes.append(keys[i])
-                        slots.append([templates.core[k] for k in at[i : i + width][slot[i : i + width]]])
+                        filled = [k for k in range(i, i + width) if slot[k]]
+                        slots.append([piece[begin[k] : end[k]].decode("utf-8", "replace") for k in filled])
                     before += len(keys)
-                    rest = _last_words(words, width - 1)
+                    rest = piece[begin[-width + 1] :] if len(words) >= width else piece
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(places, pa.int64()),
                  pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
@@ -122,15 +109,6 @@ def template_windows(df: DataFrame, id_col: str, text_col: str, width: int = WIN
         found, f"id {kind}, at bigint, hash bigint, slots array<string>")
 
 
-def _last_words(words: list[bytes], n: int) -> list[bytes]:
-    """The last words of a piece, from the ``n``-th last that shows in a template."""
-    for i in range(len(words) - 1, -1, -1):
-        n -= bool(words[i].decode("utf-8", "replace").strip(EDGES))
-        if n == 0:
-            return words[i:]
-    return words
-
-
 def benchmark_matches(
     df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE,
@@ -146,14 +124,12 @@ def benchmark_matches(
         F.col("id").alias("item"), "hash", F.col("slots").alias("was")).dropDuplicates(["item", "hash"]))
     hashes = passages.select("hash").distinct()
     scans = max(1, -(-hashes.count() // HASHES_PER_SCAN))
-    found = None
-    for scan in range(scans):
+    found = template_windows(df.limit(0), id_col, text_col).select("id", "hash", "slots")
+    for scan in range(scans if passages.take(1) else 0):
         part = hashes.filter(F.pmod("hash", F.lit(scans)) == scan)
         wanted = np.sort(part.toArrow()["hash"].to_numpy().view(np.uint64))
         hits = template_windows(df, id_col, text_col, wanted=wanted).select("id", "hash", "slots")
-        found = hits if found is None else found.union(hits)
-    if not passages.take(1):
-        found = found.limit(0)
+        found = found.union(hits)
     pairs = checkpoint(
         found.join(broadcast_up_to(passages, HASHES_PER_SCAN // 4), "hash")
         .select("id", "item", "hash", F.arrays_zip("was", "slots").alias("slots")).distinct())

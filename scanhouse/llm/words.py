@@ -5,20 +5,59 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
+
 SPACE = re.compile(rb"[ \t-\r]")
 PIECE = 1 << 20
 
 
-def word_lists(text: bytes | None, piece: int = PIECE) -> Iterator[list[bytes]]:
-    """The words of a UTF-8 text in order, in lists from about ``piece`` bytes each.
-
-    Words are runs of anything but the six ASCII white-space characters.
-    """
+def pieces(text: bytes | None, size: int = PIECE) -> Iterator[bytes]:
+    """A UTF-8 text in pieces of about ``size`` bytes, cut at white space."""
     start, end = 0, len(text or b"")
     while start < end:
-        cut = start + piece
+        cut = start + size
         if cut < end:
             gap = SPACE.search(text, cut)
             cut = gap.start() if gap else end
-        yield text[start:cut].split()
+        yield text[start:cut]
         start = cut
+
+
+def word_lists(text: bytes | None, size: int = PIECE) -> Iterator[list[bytes]]:
+    """The words of each piece: runs of anything but the six ASCII white-space characters."""
+    return (piece.split() for piece in pieces(text, size))
+
+
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
+#: Bytes with A-Z in lower case, as random 64-bit numbers, and random odd factors by place in the word.
+_RANDOM = np.random.default_rng(7)
+BYTE_CODES = _RANDOM.integers(0, 2**64, 256, np.uint64)
+BYTE_CODES[65:91] = BYTE_CODES[97:123]
+PLACE_FACTORS = _RANDOM.integers(0, 2**63, 1024, np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Spread 64-bit keys so that every bit depends on all of theirs."""
+    keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ keys >> np.uint64(29)
+
+
+def word_hashes(text: bytes, skipped: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of every word of a text, A-Z in lower case, and where its hashed bytes begin and end.
+
+    ``skipped`` flags the bytes that don't count; words of such bytes alone are left out.
+    """
+    data = np.frombuffer(text, np.uint8)
+    solid = ~SPACES[data]
+    opens = solid.copy()
+    opens[1:] &= ~solid[:-1]
+    at = np.flatnonzero(~skipped[data])
+    if not len(at):
+        return np.zeros(0, np.uint64), at, at
+    word = np.cumsum(opens, dtype=np.int32)[at]
+    first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+    sizes = np.diff(np.append(first, len(at)))
+    place = (np.arange(len(at), dtype=np.int32) - np.repeat(first.astype(np.int32), sizes)) % len(PLACE_FACTORS)
+    hashes = np.add.reduceat(BYTE_CODES[data[at]] * PLACE_FACTORS[place], first)
+    return mixed(hashes), at[first], at[first + sizes - 1] + 1
