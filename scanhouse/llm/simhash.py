@@ -212,6 +212,16 @@ def near_duplicate_groups(
     return found.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
 
 
+def without_near_copies(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """One row of each group of near copies: that with the smallest id.
+
+    Rows that share an id stay or go together; rows with a NULL id stay.
+    """
+    groups = near_duplicate_groups(df, id_col, **options)
+    copies = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col))
+    return df.join(copies, id_col, "left_anti")
+
+
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint and the smallest doc_id of its group of near copies."""
     docs = read_table(spark, folder, "documents")
