@@ -4,7 +4,7 @@ These are the entry points a scheduler runs. Every job reads the export tables
 under ``source_dir`` (``users_export``, ``brands_export``, ``receipts_export`` and
 ``deletion_requests``, Parquet) or the warehouse Spark builds from them, and
 returns a DataFrame. The warehouse lives in the session's shared checkpoint
-folder and is built once per export folder; jobs that change tables write to new
+folder and is built once for each state of the export files; jobs that change tables write to new
 locations beside it.
 """
 
@@ -220,9 +220,9 @@ def items_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.items_by_status(_wh(spark, source_dir).table("fact_receipts"))
 
 
-def new_user_cohort(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Users created within six calendar months of the newest user."""
-    return Q.new_user_cohort(_wh(spark, source_dir).table("dim_users"))
+def new_user_cohort(spark: SparkSession, source_dir: str, months: int = 6) -> DataFrame:
+    """Users created within ``months`` calendar months of the newest user."""
+    return Q.new_user_cohort(_wh(spark, source_dir).table("dim_users"), months)
 
 
 def top_brands_by_new_user_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,9 +273,9 @@ def dq_missing_brand_code(spark: SparkSession, source_dir: str) -> DataFrame:
     return QA.dq_missing_brand_code(_wh(spark, source_dir).table("dim_brands"))
 
 
-def dq_late_scans(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Receipts scanned more than 100 days after purchase."""
-    return QA.dq_late_scans(_wh(spark, source_dir).table("fact_receipts"))
+def dq_late_scans(spark: SparkSession, source_dir: str, days: int = 100) -> DataFrame:
+    """Number of receipts scanned more than ``days`` days after purchase."""
+    return QA.dq_late_scans(_wh(spark, source_dir).table("fact_receipts"), days)
 
 
 def dq_unbranded_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -299,9 +299,9 @@ def orphan_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     return QA.orphan_receipts(_flagged_receipts(_wh(spark, source_dir)))
 
 
-def late_scanned_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stored receipts scanned more than 100 days after purchase, with the gap."""
-    return QA.late_scanned_receipts(_wh(spark, source_dir).table("fact_receipts"))
+def late_scanned_receipts(spark: SparkSession, source_dir: str, days: int = 100) -> DataFrame:
+    """Stored receipts scanned more than ``days`` days after purchase, with the gap."""
+    return QA.late_scanned_receipts(_wh(spark, source_dir).table("fact_receipts"), days)
 
 
 def scan_delay_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -314,9 +314,9 @@ def null_ratio_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return QA.null_ratio_profile(_tables(_wh(spark, source_dir)))
 
 
-def null_rate_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Warehouse columns whose NULL share is above 5%."""
-    return QA.null_rate_alerts(QA.null_ratio_profile(_tables(_wh(spark, source_dir))))
+def null_rate_alerts(spark: SparkSession, source_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Warehouse columns whose share of NULLs is above ``threshold``."""
+    return QA.null_rate_alerts(QA.null_ratio_profile(_tables(_wh(spark, source_dir))), threshold)
 
 
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -113,29 +113,20 @@ def top_brands_by_new_user_receipts(lines: DataFrame, dim_users: DataFrame, mont
     return top_k(n, "num_transactions", k, ["brand_name"])
 
 
-def approx_new_user_brand_receipts(
-    lines: DataFrame, dim_users: DataFrame, months: int = 6, rsd: float = 0.01, exact_below: int = 1000
-) -> DataFrame:
-    """Distinct cohort receipts per brand name, estimated with HyperLogLog++."""
-    return approx_brand_receipts(cohort_lines(lines, dim_users, months), rsd, exact_below)
+def approx_new_user_brand_receipts(lines: DataFrame, dim_users: DataFrame, months: int = 6) -> DataFrame:
+    """Estimated distinct cohort receipts per brand name."""
+    return approx_brand_receipts(cohort_lines(lines, dim_users, months))
 
 
-def approx_brand_receipts(cohort: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct ``receipt_id`` per ``brand_name`` of the given lines, estimated with HyperLogLog++.
+def approx_brand_receipts(cohort: DataFrame, lg_entries: int = 13) -> DataFrame:
+    """Distinct ``receipt_id`` per ``brand_name`` of the given lines, by theta sketches.
 
-    Brands whose estimate is below ``exact_below`` are counted exactly in a second
-    pass restricted to them, so small counts (up to 100, and well beyond) are
-    exact; larger ones carry the sketch's relative standard error ``rsd`` (1% by
-    default, far inside a 5% bound). Both passes read ``cohort``, so callers
-    materialise it once when it is the product of joins.
+    A sketch keeps up to 2^lg_entries hashes. Until it is full it counts exactly;
+    beyond that its relative standard error is about 1.1% with the default size.
     """
-    est = cohort.groupBy("brand_name").agg(F.approx_count_distinct("receipt_id", rsd).alias("_est"))
-    small = est.filter(F.col("_est") < exact_below).select("brand_name")
-    exact = cohort.join(small, "brand_name", "left_semi").groupBy("brand_name").agg(
-        F.count_distinct("receipt_id").alias("_exact")
-    )
-    return est.join(exact, "brand_name", "left").select(
-        "brand_name", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_transactions")
+    sketch = F.theta_sketch_agg("receipt_id", lg_entries)
+    return cohort.groupBy("brand_name").agg(
+        F.theta_sketch_estimate(sketch).cast("double").alias("approx_transactions")
     )
 
 

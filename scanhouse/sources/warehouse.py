@@ -39,12 +39,27 @@ def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
     return df.hint("rebalance", *partition_by)
 
 
+def _files_version(spark: SparkSession, paths: list[str]) -> str:
+    """A tag of the files under ``paths``, by name, size and time; their contents aren't read."""
+    paths = [p for p in paths if _exists(spark, p)]
+    if not paths:
+        return "empty"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return hashlib.sha1(repr(tuple(found)).encode()).hexdigest()[:12]
+
+
 def location_for(spark: SparkSession, source_dir: str) -> str:
-    """The warehouse folder for exports under ``source_dir``, inside the shared work folder."""
+    """The warehouse folder for the exports now under ``source_dir``, inside the shared work folder.
+
+    Exports that have grown or changed since get a folder of their own, so jobs never
+    answer from an earlier state of the files.
+    """
     src = source_dir if "://" in source_dir else os.path.abspath(source_dir)
     tag = hashlib.sha1(src.encode()).hexdigest()[:12]
     name = os.path.basename(src.rstrip("/")) or "exports"
-    return f"{work_dir(spark)}/scanhouse/warehouse-{name}-{tag}"
+    version = _files_version(spark, [f"{src.rstrip('/')}/{export}_export.parquet" for export in ("users", "brands", "receipts")])
+    return f"{work_dir(spark)}/scanhouse/warehouse-{name}-{tag}/{version}"
 
 
 # Latest completed build per warehouse root, as seen by this process.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import collections
+import json
 import os
 
 import pyarrow.parquet as pq
+from conftest import write_exports
 
 from scanhouse import jobs, schemas
 from scanhouse.plans import warehouse as W
@@ -61,3 +63,37 @@ def test_stream_job_returns_fact_receipts(spark, odd):
     want = W.warehouse_for(spark, odd).table("fact_receipts")
     assert got.count() == want.count()
     assert got.exceptAll(want).isEmpty()
+
+
+def test_pending_line_released_by_a_later_batch(spark, tmp_path):
+    """A line of an unknown user waits until another receipt with the same shortened id is stored."""
+    user, known, orphan = "5fa41775898c7a11a6bcef3e", "5f9c74f70a7214ad07000037", "5f9c74f70a7214ad07000038"
+
+    def line(oid: str, user_id: str, barcode: str) -> str:  # made up for the test
+        return json.dumps({
+            "_id": {"$oid": oid}, "userId": user_id, "rewardsReceiptStatus": "FINISHED", "totalSpent": "1.00",
+            "dateScanned": {"$date": 1604000000000}, "rewardsReceiptItemList": [{"barcode": barcode, "finalPrice": "1.00"}]})
+
+    folder = write_exports(
+        str(tmp_path), users=[json.dumps({"_id": {"$oid": user}, "createdDate": {"$date": 1603000000000}, "active": True})],
+        receipts=[line(orphan, "000000000000000000000000", "1"), line(known, user, "2")])
+    batch = W.warehouse_for(spark, folder)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for path in _split(folder, str(landing), 2):
+        assert os.path.exists(path)
+    stream = S.ReceiptStream(batch, "stream-pending")
+    S.ingest(spark, str(landing), stream, files_per_batch=1)
+    assert _snapshot(stream.out) == _snapshot(batch)
+    assert stream.out.table("fact_receipt_items").count() == 2
+
+
+def test_grown_exports_are_answered_from_their_new_state(spark, tmp_path):
+    def user(i: int) -> str:  # made up for the test
+        return json.dumps({"_id": {"$oid": f"{i:024x}"}, "createdDate": {"$date": 1603000000000}, "active": True})
+
+    write_exports(str(tmp_path), users=[user(1 << 40)])
+    assert jobs.load_users(spark, str(tmp_path)).count() == 1
+    write_exports(str(tmp_path), users=[user(1 << 40), user(1 << 50)])
+    assert jobs.load_users(spark, str(tmp_path)).count() == 2
+    assert jobs.parse_users_export(spark, str(tmp_path)).count() == 2
