@@ -152,18 +152,28 @@ def nearest(
                 yield pa.RecordBatch.from_arrays([*batch.columns, leaf], ["id", "vector", "asks", "leaf"])
 
     index = checkpoint(given.mapInArrow(placed, "id bigint, vector array<double>, asks boolean, leaf bigint"))
-    visits = calibrated_visits(index, tree, k, recall)
+    visits, page_of = calibrated_visits(index, tree, k, recall), pages(index)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaves = pa.array(list(tree.visits(_matrix(batch.column(1)), visits)), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([*batch.columns, leaves], ["query_id", "vector", "leaves"])
+                visited = [sorted({page_of[v] for v in found if v in page_of}) for found in tree.visits(_matrix(batch.column(1)), visits)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(visited, pa.list_(pa.int64()))], ["query_id", "vector", "pages"])
 
     asked = index.filter("asks").select("id", "vector").mapInArrow(
-        opened, "query_id bigint, vector array<double>, leaves array<bigint>")
-    asked = asked.select("query_id", "vector", F.explode("leaves").alias("leaf"))
-    return _ranked(_searched(index, checkpoint(asked), k), k)
+        opened, "query_id bigint, vector array<double>, pages array<bigint>")
+    asked = checkpoint(asked.select("query_id", "vector", F.explode("pages").alias("page")))
+    listed = df.sparkSession.createDataFrame([*page_of.items()], "leaf bigint, page bigint")
+    return _ranked(_searched(index.join(F.broadcast(listed), "leaf"), asked, k), k)  # a row per leaf of the tree
+
+
+def pages(index: DataFrame) -> dict[int, int]:
+    """Page of each leaf. Neighbouring leaves share a page until it holds BLOCK vectors, and are searched together."""
+    page_of, before = {}, 0
+    for leaf, count in sorted(map(tuple, index.groupBy("leaf").count().collect())):
+        page_of[leaf] = before // BLOCK
+        before += count
+    return page_of
 
 
 def calibrated_visits(index: DataFrame, tree: Tree, k: int, recall: float) -> int:
@@ -190,14 +200,14 @@ def calibrated_visits(index: DataFrame, tree: Tree, k: int, recall: float) -> in
 
 
 def _searched(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """The best of each visited leaf for each query. A leaf with many vectors or queries is searched in several blocks."""
+    """The best of each visited page for each query. A page with many vectors or queries is searched in several blocks."""
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+        return rows.groupBy("page").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
 
-    sizes = F.broadcast(checkpoint(blocks(index, "held").join(blocks(asked, "asking"), "leaf")))  # a row per leaf of the tree
+    sizes = F.broadcast(checkpoint(blocks(index, "held").join(blocks(asked, "asking"), "page")))  # no more rows than leaves
 
     def dealt(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
-        rows = rows.join(sizes, "leaf").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
+        rows = rows.join(sizes, "page").withColumn(own, F.pmod(F.xxhash64(key), F.col(own)).cast("int"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
     def compared(held: pa.Table, asking: pa.Table) -> pa.Table:
@@ -212,8 +222,8 @@ def _searched(index: DataFrame, asked: DataFrame, k: int) -> DataFrame:
         kinds = {"query_id": np.int64, "id": np.int64, "score": np.float64}
         return pa.table({c: np.concatenate([np.zeros(0, kinds[c]), *v]) for c, v in out.items()})
 
-    key = ["leaf", "held", "asking"]
-    held = dealt(index.select("id", "vector", "leaf"), "id", "held", "asking").groupBy(*key)
+    key = ["page", "held", "asking"]
+    held = dealt(index.select("id", "vector", "page"), "id", "held", "asking").groupBy(*key)
     asking = dealt(asked, "query_id", "asking", "held").groupBy(*key)
     return held.cogroup(asking).applyInArrow(compared, "query_id bigint, id bigint, score double")
 
