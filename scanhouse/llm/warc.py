@@ -172,7 +172,8 @@ def read_bundles(index: DataFrame) -> DataFrame:
     """
     frames = index.groupBy("bundle").agg(F.max("frame").alias("last")).select(
         "bundle", F.explode(F.sequence(F.lit(0), F.col("last"), F.lit(FRAMES_PER_READ))).alias("first"))
-    frames = frames.repartition("bundle", "first")
+    # The rows are few and small, but each stands for much reading: a stated number of tasks isn't merged.
+    frames = frames.repartition(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), "bundle", "first")
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
