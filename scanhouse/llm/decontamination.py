@@ -8,7 +8,6 @@ the document, which tells a question with new parameters from a chance likeness.
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanhouse.llm.frames import broadcast_up_to, read_table
-from scanhouse.llm.words import SPACES, mixed, pieces, word_hashes
+from scanhouse.llm.words import SKIPPED, mixed, pieces, word_hashes
 from scanhouse.session import checkpoint
 
 WINDOW = 5
@@ -25,9 +24,6 @@ WINDOW = 5
 MIN_SHARE = 0.6
 #: Window hashes that one scan of the documents looks for; more take several scans.
 HASHES_PER_SCAN = 4_000_000
-#: White space and ASCII punctuation count for nothing in a template.
-SKIPPED = SPACES.copy()
-SKIPPED[list(string.punctuation.encode())] = True
 
 UNITS = (
     "mm cm m km in inch inches ft foot feet yd yard yards mile miles g kg mg gram grams kilogram kilograms lb lbs pound"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,9 @@ def word_lists(text: bytes | None, size: int = PIECE) -> Iterator[list[bytes]]:
 
 SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
+#: White space and ASCII punctuation, for matches that look at letters and digits alone.
+SKIPPED = SPACES.copy()
+SKIPPED[list(string.punctuation.encode())] = True
 #: Bytes with A-Z in lower case, as random 64-bit numbers, and random odd factors by place in the word.
 _RANDOM = np.random.default_rng(7)
 BYTE_CODES = _RANDOM.integers(0, 2**64, 256, np.uint64)
