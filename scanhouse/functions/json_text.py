@@ -2,13 +2,14 @@
 
 A line is well-formed when, trimmed of white space, it is exactly one JSON object
 under strict JSON: double quotes only, no NaN, no unescaped control characters and
-nothing after the closing brace. Three built-in parses decide it:
+nothing after the closing brace. Built-in parses decide it:
 
 * a strict ``from_json`` into ``map<string,string>`` rejects syntax errors and
   non-objects, and keeps every top-level key, so an absent key and a JSON null stay
   apart (``map_contains_key``), and each value's text as written;
-* ``json_array_length`` over ``[line,0]`` must count exactly two elements, which
-  catches any text after the object (Spark's JSON readers stop at the first value);
+* ``json_array_length`` over ``[line,0]`` must count exactly two elements, and the line
+  must also parse as the value of a wrapping object; Spark's JSON readers stop at the
+  first value, and no text after the object can close both an array and an object;
 * a typed ``from_json`` per export reads nested ids, dates and booleans with their
   JSON types: a value of another type becomes NULL for that field only.
 """
@@ -44,7 +45,9 @@ def object_frame(text: Column) -> Column:
 
 def nothing_after_value(text: Column) -> Column:
     """True when the text holds a single JSON value with nothing after it."""
-    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2, F.lit(False))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def is_one_object(text: Column, frame: Column) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanhouse import schemas
+from scanhouse.plans import behaviour as B
 from scanhouse.plans import loads as L
 from scanhouse.plans import maintenance as M
 from scanhouse.plans import quality as QA
@@ -260,6 +261,45 @@ def brand_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.store_brand_month_summary(wh, _lines(wh))
 
 
+# ----------------------------------------------------------------------------- behaviour over time
+
+
+def brands_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of brands that share a receipt, with their lift over chance."""
+    wh = _wh(spark, source_dir)
+    return B.brands_bought_together(checkpoint(B.baskets(_lines(wh))), wh.table("dim_brands"))
+
+
+def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each sign-up month's users who scanned a receipt in each month since."""
+    wh = _wh(spark, source_dir)
+    return B.signup_cohort_retention(wh.table("dim_users"), wh.table("fact_receipts"))
+
+
+def receipt_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts whose own total or item count disagrees with their stored lines."""
+    wh = _wh(spark, source_dir)
+    return B.receipt_total_mismatches(wh.table("fact_receipts"), wh.table("fact_receipt_items"))
+
+
+def receipt_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every status a receipt had over repeated exports, and since when."""
+    return B.receipt_status_history(W.latest_staging(_wh(spark, source_dir), "receipts"))
+
+
+def records_after_deletion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export lines that carry a user, receipt or brand after its deletion took effect."""
+    requests, completions = (
+        spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in ("deletion_requests", "deletion_completions"))
+    return B.records_after_deletion(_staged(_wh(spark, source_dir)), requests, completions)
+
+
+def suggest_item_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brands whose name stands in the description of an item that has no brand."""
+    wh = _wh(spark, source_dir)
+    return B.suggest_item_brands(wh.table("dim_items"), wh.table("dim_brands"))
+
+
 # ----------------------------------------------------------------------------- data quality
 
 

@@ -28,7 +28,7 @@ def normalize_requests(requests: DataFrame) -> DataFrame:
     oid = F.lower(J.trimmed(F.col("object_id")))
     return requests.select(
         "request_id", "requested_at", "entity", "object_id",
-        entity.alias("_entity"), object_id_to_uuid(oid).alias("_target"),
+        entity.alias("_entity"), object_id_to_uuid(oid).alias("_target"), oid.alias("_oid"),
     ).withColumn(
         "usable", F.col("_entity").isin(list(ENTITIES)) & F.col("_target").isNotNull()
     )

@@ -129,8 +129,12 @@ def _has(key: str) -> Column:
     return J.has_key(F.col("_frame"), key)
 
 
+#: Epoch milliseconds of the years 1 to 9999, the dates that the warehouse can hold.
+DATE_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
+
+
 def _date_columns(t: Column, name: str, out: str) -> list[Column]:
-    ms = t[name]["$date"]
+    ms = F.when(t[name]["$date"].between(*DATE_RANGE), t[name]["$date"])
     return [
         _has(name).alias(f"has_{out}"),
         ms.alias(f"{out}_ms"),

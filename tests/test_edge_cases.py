@@ -10,7 +10,9 @@ from decimal import Decimal
 import pytest
 from conftest import write_exports
 
-from scanhouse import jobs
+from scanhouse import jobs, schemas
+from scanhouse.plans import behaviour as B
+from scanhouse.plans import quality as QA
 
 
 def user(oid, **kw):
@@ -202,3 +204,38 @@ def test_item_brands_by_barcode_and_scan_delays(spark, tmp_path_factory):
     assert buckets == {
         "0": (0, 0, 1), "1-7": (1, 7, 1), "negative": (None, -1, 1), "over 1000": (1001, None, 1), "unknown": (None, None, 1),
     }
+
+
+def test_brand_names_are_found_as_whole_words_in_order(spark):
+    items = [("1", "NOR-VALE oats", None), ("2", "Norvale oats", None), ("3", "Vale Nor", None), ("4", "cafe\u0301 Nor Vale, nor vale", None),
+             ("5", "Nor Vale", "b"), ("6", None, None), ("7", "UNKNOWN", None)]
+    brands = [("x", "Nor Vale"), ("y", "Caf\u00c9"), ("z", "--"), ("w", None), ("u", "unknown")]
+    found = B.suggest_item_brands(
+        spark.createDataFrame(items, "barcode string, description string, brand_id string"), spark.createDataFrame(brands, "_id string, name string"))
+    assert sorted((r.barcode, r.brand_id) for r in found.collect()) == [("1", "x"), ("4", "x"), ("4", "y")]
+
+
+def test_bad_lines_never_stop_a_load(spark, tmp_path_factory):
+    """Text after an object, however it closes, and a date beyond the calendar."""
+    folder = tmp_path_factory.mktemp("bad-lines")
+    lines = [user(U1), '{"a":1},0] x {"b":2}', '{"a":1}} x {"b":2}', '{"a":1},"b":0} {"c":1}', user(U3, lastLogin={"$date": 2**63 - 1})]
+    write_exports(str(folder), users=lines)
+    assert jobs.load_users(spark, str(folder)).count() == 1
+    kinds = {r.line_no: r.kind for r in jobs.load_rejects(spark, str(folder)).collect()}
+    assert kinds == {1: "malformed", 2: "malformed", 3: "malformed", 4: "rejected"}
+
+
+def test_planted_violations_are_reported(spark):
+    tables = {name: spark.createDataFrame([], ddl) for name, ddl in schemas.TABLE_DDL.items()}
+
+    def rows(table, *values):
+        made = spark.createDataFrame(list(values), "_id string, other string")
+        other = {"dim_items": "brand_id", "dim_brands": "barcode", "fact_receipts": "user_id"}[table]
+        return tables[table].unionByName(made.withColumnRenamed("other", other), allowMissingColumns=True)
+
+    tables["dim_brands"] = rows("dim_brands", ("b1", "1"), ("b2", "1"), ("b3", None), ("b4", None))
+    tables["dim_items"] = rows("dim_items", ("i1", "b1"), ("i2", "gone"), ("i3", "gone"), ("i4", None))
+    tables["fact_receipts"] = rows("fact_receipts", ("r1", None), ("r1", "nobody"))
+    assert {tuple(r) for r in QA.key_violations(tables).collect()} == {("dim_brands", "barcode", "1", 2), ("fact_receipts", "_id", "r1", 2)}
+    assert {tuple(r) for r in QA.foreign_key_violations(tables).collect()} == {
+        ("dim_items", "brand_id", "gone", 2), ("fact_receipts", "user_id", "nobody", 1)}

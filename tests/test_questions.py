@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from scanhouse import jobs, schemas
+from scanhouse.plans import behaviour as B
 from scanhouse.plans import maintenance as M
 from scanhouse.plans import quality as QA
 from scanhouse.plans import questions as Q
@@ -52,6 +53,10 @@ CASES = [
     ("late_scanned_receipts", QA.LATE_SCANNED_RECEIPTS_SQL, False),
     ("scan_delay_distribution", QA.SCAN_DELAY_DISTRIBUTION_SQL, False),
     ("item_brands_by_barcode", M.ITEM_BRANDS_BY_BARCODE_SQL, False),
+    ("brands_bought_together", B.BRANDS_BOUGHT_TOGETHER_SQL, False),
+    ("signup_cohort_retention", B.SIGNUP_COHORT_RETENTION_SQL, False),
+    ("receipt_total_mismatches", B.RECEIPT_TOTAL_MISMATCHES_SQL, False),
+    ("suggest_item_brands", B.SUGGEST_ITEM_BRANDS_SQL, False),
     ("partition_receipts_by_month", M.PARTITION_RECEIPTS_BY_MONTH_SQL, False),
 ]
 
