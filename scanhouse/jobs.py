@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scanhouse import schemas
 from scanhouse.plans import behaviour as B
+from scanhouse.plans import intake as I
 from scanhouse.plans import loads as L
 from scanhouse.plans import maintenance as M
 from scanhouse.plans import quality as QA
@@ -76,6 +77,19 @@ def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.stored_counts(wh)
 
 
+def load_export_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Load raw NDJSON files into a new warehouse and report what became of each file's lines.
+
+    The files lie in or below ``users``, ``brands`` and ``receipts`` in ``files_dir``.
+    """
+    return I.load_files(spark, files_dir)
+
+
+def load_later_exports(spark: SparkSession, source_dir: str, cutoff: str = "2020-12-01 00:00:00+00:00") -> DataFrame:
+    """Load the lines landed up to ``cutoff``, then the grown exports, and report the rows of each key after both."""
+    return I.load_in_two_steps(spark, source_dir, cutoff)
+
+
 def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every export record the loads did not store, with its kind, table and reason."""
     return W.warehouse_for(spark, source_dir).rejects()

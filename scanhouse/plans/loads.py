@@ -98,17 +98,25 @@ def build_users(users: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------------------- brands
 
 
-def build_brands(brands: DataFrame) -> DataFrame:
+def build_brands(brands: DataFrame, dim_brands: DataFrame | None = None) -> DataFrame:
     """Outcome of the brands load: two-key first-wins dedup, then column rules and UUID key.
 
     A line without a barcode key is rejected and blocks nothing; a kept line that
     breaks a column rule is rejected but still blocks later lines with its keys.
+    Lines already stored in ``dim_brands`` come before all others, so a grown export
+    never adds a brand that shares an id or barcode with a stored one.
     """
     wf = brands.filter("well_formed")
     no_barcode = wf.filter(~F.col("has_barcode")).select(
         "line_no", F.lit("rejected").alias("disposition"), F.lit("barcode key absent").alias("reason")
     )
-    kept = first_per_either_key(wf.filter("has_barcode"), "oid", "barcode")
+    candidates = wf.filter("has_barcode")
+    if dim_brands is None:
+        kept = first_per_either_key(candidates, "oid", "barcode")
+    else:
+        stored = dim_brands.select("line_no", F.lit(False).alias("_new"))
+        turn = F.struct(F.coalesce("_new", F.lit(True)).alias("new"), "line_no")
+        kept = first_per_either_key(candidates.join(stored, "line_no", "left").withColumn("_turn", turn), "oid", "barcode", "_turn")
     kept = wf.join(kept.select("line_no"), "line_no", "left_semi")
     checked = kept.select(
         "line_no",

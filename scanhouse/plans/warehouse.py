@@ -41,10 +41,15 @@ class Run:
         return self.wh.run_path(self.run_id, f"work/{table}")
 
 
-def stage_exports(spark: SparkSession, source_dir: str, run: Run) -> None:
+def export_lines(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The raw lines of the three export tables under ``source_dir``."""
+    return {export: X.read_export_lines(spark, source_dir, export) for export in X.EXPORTS}
+
+
+def stage_exports(lines: dict[str, DataFrame], run: Run) -> None:
     """Parse each export once and store the parsed lines; later steps never re-parse JSON."""
     for export in X.EXPORTS:
-        parsed = X.for_staging(PARSERS[export](X.read_export_lines(spark, source_dir, export)))
+        parsed = X.for_staging(PARSERS[export](lines[export]))
         run.wh.write_new(run.wh.run_path(run.run_id, f"staging/{export}"), parsed)
 
 
@@ -81,12 +86,12 @@ def write_quarantine(run: Run) -> None:
     )
 
 
-def write_rejects(run: Run, outcomes: dict[str, DataFrame]) -> None:
+def write_rejects(run: Run, outcomes: dict[str, DataFrame], name: str = "rejects") -> None:
     """Append every not-stored record of this run, malformed lines included, in one job."""
     rejects = malformed_rejects(run)
     for table, outcome in outcomes.items():
         rejects = rejects.unionByName(L.outcome_rejects(outcome, table))
-    run.wh.insert_if_absent("rejects", rejects, schemas.REJECTS_KEY, schemas.REJECTS_DDL)
+    run.wh.insert_if_absent(name, rejects, schemas.REJECTS_KEY, schemas.REJECTS_DDL)
 
 
 def apply_outcome(run: Run, table: str, outcome: DataFrame) -> DataFrame:
@@ -102,7 +107,8 @@ def load_users_step(run: Run) -> DataFrame:
 
 
 def load_brands_step(run: Run) -> DataFrame:
-    return apply_outcome(run, "dim_brands", L.build_brands(run.staged("brands")))
+    stored = run.wh.table("dim_brands") if run.wh.has("dim_brands") else None
+    return apply_outcome(run, "dim_brands", L.build_brands(run.staged("brands"), stored))
 
 
 def load_receipts_step(run: Run) -> DataFrame:
@@ -126,16 +132,26 @@ STEPS = (load_users_step, load_brands_step, load_receipts_step, load_items_step,
 
 
 def build_warehouse(spark: SparkSession, source_dir: str, wh: Warehouse) -> Warehouse:
-    """Run the whole load: staging, quarantine, the five tables in dependency order."""
+    """Load the export tables under ``source_dir`` into a warehouse."""
+    load_lines(wh, export_lines(spark, source_dir))
+    return wh
+
+
+def load_lines(wh: Warehouse, lines: dict[str, DataFrame], rejects: str = "rejects") -> Run:
+    """Run the whole load: staging, quarantine, the five tables in dependency order.
+
+    Stored rows stay as they are. Lines that the warehouse took in before must be among
+    ``lines`` with the numbers they had then.
+    """
     run = Run(wh)
-    stage_exports(spark, source_dir, run)
+    stage_exports(lines, run)
     outcomes = {}
     for table, step in zip(schemas.TABLES, STEPS):
         outcomes[table] = step(run)
     write_quarantine(run)
-    write_rejects(run, outcomes)
+    write_rejects(run, outcomes, rejects)
     wh.mark_complete(run.run_id)
-    return wh
+    return run
 
 
 def rerun_step(wh: Warehouse, step) -> DataFrame:

@@ -9,6 +9,9 @@ no shuffle, so it scales with the number of input partitions.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -51,33 +54,43 @@ def read_export_lines(spark: SparkSession, source_dir: str, export: str) -> Data
     return spark.read.parquet(export_path(source_dir, export)).select(*LINE_COLUMNS)
 
 
+#: The part of a file's address before its path; a host stays.
+SCHEME = "^[a-zA-Z0-9]+:/+"
+
+#: Line numbers that each raw file has to itself: more than the bytes of any one file.
+LINES_PER_FILE = 2**40
+
+
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw NDJSON export files as export lines, numbered in file and line order.
+    """Raw NDJSON export files in or below ``path`` as export lines, numbered in file and line order.
 
-    ``line_no`` is ``file_rank * 2**40 + block_start + row_in_block``: byte offsets
+    ``line_no`` is ``file_rank * LINES_PER_FILE + block_start + row_in_block``: byte offsets
     grow faster than row counts, so the number increases along each file and across
-    files in name order without a global sort. Rows are numbered within one input
-    split (a bounded group); only the file listing, which the driver already holds
-    to plan the scan, is ranked globally and broadcast.
+    files in byte order of their names without a global sort. Rows are numbered within
+    one input split, a bounded group, and files by the listing that plans the scan.
     """
-    raw = spark.read.text(path).select(
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    files = sorted({unquote(f) for f in text.inputFiles()}, key=str.encode)
+    ranks = spark.createDataFrame([(without_scheme(f), i) for i, f in enumerate(files)], "file_name string, _file_rank bigint")
+    raw = text.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_name"),
+        F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), SCHEME, "/").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    files = raw.select("file_name").distinct().withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy("file_name")) - 1
-    )
     in_split = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_mono")) - 1
     return (
-        raw.join(F.broadcast(files), "file_name")
-        .withColumn("line_no", (F.col("_file_rank") * F.lit(2**40) + F.col("_block") + in_split).cast("bigint"))
+        raw.join(ranks, "file_name", "left")
+        .withColumn("line_no", F.col("_file_rank") * F.lit(LINES_PER_FILE) + F.col("_block") + in_split)
         .select(*LINE_COLUMNS)
     )
 
 
+def without_scheme(uri: str) -> str:
+    return re.sub(SCHEME, "/", uri)
+
+
 def framed(lines: DataFrame) -> DataFrame:
     """Add ``_text`` (trimmed line), ``_frame`` (top-level key map) and ``well_formed``."""
     text = J.trimmed(F.col("line"))

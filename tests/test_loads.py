@@ -115,7 +115,7 @@ def test_restart_after_partial_load(spark, odd, tmp_path):
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
     run = W.Run(wh)
-    W.stage_exports(spark, folder, run)
+    W.stage_exports(W.export_lines(spark, folder), run)
     W.write_quarantine(run)
     W.load_users_step(run)
     W.load_brands_step(run)
