@@ -10,8 +10,9 @@ nothing after the closing brace. Built-in parses decide it:
 * ``json_array_length`` over ``[line,0]`` must count exactly two elements, and the line
   must also parse as the value of a wrapping object; Spark's JSON readers stop at the
   first value, and no text after the object can close both an array and an object;
-* a typed ``from_json`` per export reads nested ids, dates and booleans with their
-  JSON types: a value of another type becomes NULL for that field only.
+* a typed ``from_json`` per export reads nested ids, texts, dates and booleans with their
+  JSON types: a value of another type becomes NULL for that field only. Texts and dates
+  are read as variants, since Spark would turn a number into text where text is asked for.
 """
 
 from __future__ import annotations
@@ -67,11 +68,30 @@ def has_key(frame: Column, key: str) -> Column:
     return F.coalesce(F.map_contains_key(frame, F.lit(key)), F.lit(False))
 
 
-def item_maps(items_text: Column) -> Column:
+def text_of(value: Column) -> Column:
+    """The text of a JSON string held as a variant; NULL for a value of any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def whole_number_of(value: Column) -> Column:
+    """A JSON number held as a variant, truncated to a bigint; NULL for other types and beyond its range."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, F.try_variant_get(value, "$", "bigint"))
+
+
+def item_maps(items_text: Column, text_keys: tuple[str, ...]) -> Column:
     """Parse a JSON array's text into one key-to-text map per element.
 
     Elements that are not objects give NULL in their position, so positions stay
-    those of the original list. NULL when the text is not an array.
+    those of the original list. NULL when the text is not an array. Values of
+    ``text_keys`` that are not JSON strings become NULL.
     """
     elements = F.from_json(items_text, "array<string>", STRICT)
-    return F.transform(elements, lambda e: F.from_json(e, "map<string,string>", STRICT))
+    kinds = ", ".join(f"{k} variant" for k in text_keys)
+    # Each step binds its result, so that every element is parsed once by each schema.
+    parsed = F.transform(elements, lambda e: F.struct(
+        F.from_json(e, "map<string,string>", STRICT).alias("values"), F.from_json(e, f"struct<{kinds}>", STRICT).alias("typed")))
+    checked = F.transform(parsed, lambda p: F.struct(p["values"].alias("values"), F.array_compact(F.array(*[
+        F.when(F.schema_of_variant(p["typed"][k]) != "STRING", F.lit(k)) for k in text_keys])).alias("wrong")))
+    return F.transform(checked, lambda c: F.when(F.size(c["wrong"]) == 0, c["values"]).otherwise(
+        F.transform_values(c["values"], lambda k, v: F.when(~F.array_contains(c["wrong"], k), v))))

@@ -25,23 +25,26 @@ EXPORT_TABLE = {"users": "dim_users", "brands": "dim_brands", "receipts": "fact_
 
 LINE_COLUMNS = ("line_no", "file_name", "landed_at", "line")
 
-DATE_WRAPPER = "struct<`$date`:bigint>"
-OID_WRAPPER = "struct<`$oid`:string>"
+DATE_WRAPPER = "struct<`$date`:variant>"
+OID_WRAPPER = "struct<`$oid`:variant>"
 
 USER_SCHEMA = (
     f"`_id` {OID_WRAPPER}, active boolean, createdDate {DATE_WRAPPER}, lastLogin {DATE_WRAPPER}, "
-    "role string, signUpSource string, state string"
+    "role variant, signUpSource variant, state variant"
 )
 BRAND_SCHEMA = (
-    f"`_id` {OID_WRAPPER}, barcode string, brandCode string, category string, categoryCode string, "
-    f"cpg struct<`$id`:{OID_WRAPPER}, `$ref`:string>, name string, topBrand boolean"
+    f"`_id` {OID_WRAPPER}, barcode variant, brandCode variant, category variant, categoryCode variant, "
+    f"cpg struct<`$id`:{OID_WRAPPER}, `$ref`:variant>, name variant, topBrand boolean"
 )
 RECEIPT_DATES = ("purchaseDate", "dateScanned", "createDate", "modifyDate", "finishedDate", "pointsAwardedDate")
 RECEIPT_MEASURES = ("pointsEarned", "bonusPointsEarned", "purchasedItemCount", "totalSpent")
 RECEIPT_SCHEMA = ", ".join(
-    [f"`_id` {OID_WRAPPER}", "userId string", "rewardsReceiptStatus string", "bonusPointsEarnedReason string"]
+    [f"`_id` {OID_WRAPPER}", "userId variant", "rewardsReceiptStatus variant", "bonusPointsEarnedReason variant"]
     + [f"{d} {DATE_WRAPPER}" for d in RECEIPT_DATES]
-    + [f"{m} string" for m in RECEIPT_MEASURES]
+)
+#: Fields of receipt items that hold text; the others are numbers or flags, written as such or as text.
+ITEM_TEXTS = (
+    "barcode", "brandCode", "category", "description", "rewardsGroup", "rewardsProductPartnerId", "userFlaggedBarcode",
 )
 
 
@@ -147,7 +150,8 @@ DATE_RANGE = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def _date_columns(t: Column, name: str, out: str) -> list[Column]:
-    ms = F.when(t[name]["$date"].between(*DATE_RANGE), t[name]["$date"])
+    number = J.whole_number_of(t[name]["$date"])
+    ms = F.when(number.between(*DATE_RANGE), number)
     return [
         _has(name).alias(f"has_{out}"),
         ms.alias(f"{out}_ms"),
@@ -165,13 +169,13 @@ def parse_users(lines: DataFrame) -> DataFrame:
         "landed_at",
         "line",
         "well_formed",
-        t["_id"]["$oid"].alias("oid"),
+        J.text_of(t["_id"]["$oid"]).alias("oid"),
         *_date_columns(t, "createdDate", "created"),
         *_date_columns(t, "lastLogin", "last_login"),
-        t["role"].alias("role"),
+        J.text_of(t["role"]).alias("role"),
         _has("role").alias("has_role"),
-        t["state"].alias("state"),
-        t["signUpSource"].alias("sign_up_source"),
+        J.text_of(t["state"]).alias("state"),
+        J.text_of(t["signUpSource"]).alias("sign_up_source"),
         t["active"].alias("active"),
         _has("active").alias("has_active"),
         *_key_columns(),
@@ -188,15 +192,15 @@ def parse_brands(lines: DataFrame) -> DataFrame:
         "landed_at",
         "line",
         "well_formed",
-        t["_id"]["$oid"].alias("oid"),
-        t["barcode"].alias("barcode"),
+        J.text_of(t["_id"]["$oid"]).alias("oid"),
+        J.text_of(t["barcode"]).alias("barcode"),
         _has("barcode").alias("has_barcode"),
-        t["brandCode"].alias("brand_code"),
-        t["category"].alias("category"),
-        t["categoryCode"].alias("category_code"),
-        t["name"].alias("name"),
-        t["cpg"]["$id"]["$oid"].alias("cpg_oid"),
-        t["cpg"]["$ref"].alias("cpg_ref"),
+        J.text_of(t["brandCode"]).alias("brand_code"),
+        J.text_of(t["category"]).alias("category"),
+        J.text_of(t["categoryCode"]).alias("category_code"),
+        J.text_of(t["name"]).alias("name"),
+        J.text_of(t["cpg"]["$id"]["$oid"]).alias("cpg_oid"),
+        J.text_of(t["cpg"]["$ref"]).alias("cpg_ref"),
         t["topBrand"].alias("top_brand"),
         _has("topBrand").alias("has_top_brand"),
         *_key_columns(),
@@ -215,18 +219,18 @@ def parse_receipts(lines: DataFrame) -> DataFrame:
     """
     f = framed(lines).withColumn("_typed", J.typed(F.col("_text"), RECEIPT_SCHEMA))
     t = F.col("_typed")
-    items = J.item_maps(F.col("_frame")["rewardsReceiptItemList"])
+    items = J.item_maps(F.col("_frame")["rewardsReceiptItemList"], ITEM_TEXTS)
     cols: list[Column] = [
         F.col("line_no"),
         F.col("file_name"),
         F.col("landed_at"),
         F.col("line"),
         F.col("well_formed"),
-        t["_id"]["$oid"].alias("oid"),
-        F.col("_frame")["userId"].alias("user_oid"),
+        J.text_of(t["_id"]["$oid"]).alias("oid"),
+        J.text_of(t["userId"]).alias("user_oid"),
         _has("userId").alias("has_user"),
-        t["rewardsReceiptStatus"].alias("status"),
-        t["bonusPointsEarnedReason"].alias("bonus_reason"),
+        J.text_of(t["rewardsReceiptStatus"]).alias("status"),
+        J.text_of(t["bonusPointsEarnedReason"]).alias("bonus_reason"),
     ]
     for d in RECEIPT_DATES:
         cols += _date_columns(t, d, _snake(d))

@@ -13,6 +13,7 @@ from conftest import write_exports
 from scanhouse import jobs, schemas
 from scanhouse.plans import behaviour as B
 from scanhouse.plans import quality as QA
+from scanhouse.sources import exports as X
 
 
 def user(oid, **kw):
@@ -239,3 +240,21 @@ def test_planted_violations_are_reported(spark):
     assert {tuple(r) for r in QA.key_violations(tables).collect()} == {("dim_brands", "barcode", "1", 2), ("fact_receipts", "_id", "r1", 2)}
     assert {tuple(r) for r in QA.foreign_key_violations(tables).collect()} == {
         ("dim_items", "brand_id", "gone", 2), ("fact_receipts", "user_id", "nobody", 1)}
+
+
+def test_values_of_another_json_type_read_as_null(spark):
+    # Made-up lines with numbers, flags and objects where text is expected, and the reverse.
+    def lines(*texts):
+        return spark.createDataFrame([(i, "f", None, t) for i, t in enumerate(texts)], "line_no long, file_name string, landed_at timestamp, line string")
+
+    users = X.parse_users(lines(
+        '{"_id":{"$oid":7},"role":5,"state":true,"createdDate":{"$date":1609459200123.0}}',
+        '{"_id":{"$oid":"7"},"role":"5","state":"","createdDate":{"$date":"1609459200123"}}',
+        '{"_id":"7","role":{"a":"b"},"createdDate":{"$date":9223372036854775807}}')).orderBy("line_no").collect()
+    assert [(r.oid, r.role, r.has_role, r.state, r.created_ms, r.created_bad) for r in users] == [
+        (None, None, True, None, 1609459200123, False), ("7", "5", True, "", None, True), (None, None, True, None, None, True)]
+
+    receipt = X.parse_receipts(lines(
+        '{"userId":12,"totalSpent":"3.5","rewardsReceiptItemList":[{"barcode":4011,"finalPrice":2.5,"description":"4011"},5,{"barcode":"a"}]}')).first()
+    assert (receipt.user_oid, receipt.has_user, receipt.total_spent_raw) == (None, True, "3.5")
+    assert receipt["items"] == [{"barcode": None, "finalPrice": "2.5", "description": "4011"}, None, {"barcode": "a"}]

@@ -89,7 +89,7 @@ def test_well_formed_lines(spark):
 
 def test_item_maps_keep_positions(spark):
     df = spark.createDataFrame([('[{"b":"1"}, 5, null, {"b":null}]',)], "t string")
-    got = df.select(J.item_maps(F.col("t"))).first()[0]
+    got = df.select(J.item_maps(F.col("t"), ("barcode",))).first()[0]
     assert got == [{"b": "1"}, None, None, {"b": None}]
 
 
