@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanhouse.llm.frames import broadcast_up_to, read_table
@@ -105,6 +105,21 @@ def template_windows(df: DataFrame, id_col: str, text_col: str, width: int = WIN
         found, f"id {kind}, at bigint, hash bigint, slots array<string>")
 
 
+def occurrences(shift: Column, windows: Column) -> Column:
+    """The parts of a text in which a window may belong to a copy of the passage, as (width, number).
+
+    ``shift`` is the window's place in the text minus that in the passage. It is the
+    same for all windows of a copy with as many words, which is the part of width 1.
+    Longer or shorter values and inserted words move it, so there are also
+    overlapping parts of half a passage's width, too narrow for two copies in a row.
+    Width 0 is the whole text, for passages whose sentences stand in another order.
+    """
+    step = F.greatest(F.floor(windows / 4), F.lit(1))
+    part = lambda width, number: F.struct(width.cast("long").alias("width"), number.cast("long").alias("number"))
+    band = F.floor(shift / step)
+    return F.array(part(F.lit(0), F.lit(0)), part(F.lit(1), shift), part(step * 2, band), part(step * 2, band - 1))
+
+
 def benchmark_matches(
     df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     item_col: str = "item_id", item_text_col: str = "text", min_share: float = MIN_SHARE,
@@ -113,36 +128,49 @@ def benchmark_matches(
 
     ``share`` is the part of the passage's distinct windows that the text holds with
     consistent slots: each slot value of the passage stands for the value it has in
-    most windows, and windows with another value don't count. NULL and empty texts,
-    and passages of fewer words than a window, match nothing.
+    most windows, and windows with another value don't count. A text can hold a
+    passage several times with different values, so each of the ``occurrences`` is
+    judged by itself and the best share counts. NULL and empty texts, and passages
+    of fewer words than a window, match nothing.
     """
-    passages = checkpoint(template_windows(benchmark, item_col, item_text_col).select(
-        F.col("id").alias("item"), "hash", F.col("slots").alias("was")).dropDuplicates(["item", "hash"]))
+    passages = checkpoint(
+        template_windows(benchmark, item_col, item_text_col)
+        .groupBy(F.col("id").alias("item"), "hash").agg(F.min(F.struct("at", "slots")).alias("first"))
+        .select("item", "hash", F.col("first.at").alias("place"), F.col("first.slots").alias("was")))
     hashes = passages.select("hash").distinct()
     scans = max(1, -(-hashes.count() // HASHES_PER_SCAN))
-    found = template_windows(df.limit(0), id_col, text_col).select("id", "hash", "slots")
+    found = template_windows(df.limit(0), id_col, text_col)
     for scan in range(scans if passages.take(1) else 0):
         part = hashes.filter(F.pmod("hash", F.lit(scans)) == scan)
         wanted = np.sort(part.toArrow()["hash"].to_numpy().view(np.uint64))
-        hits = template_windows(df, id_col, text_col, wanted=wanted).select("id", "hash", "slots")
-        found = found.union(hits)
-    pairs = checkpoint(
+        found = found.union(template_windows(df, id_col, text_col, wanted=wanted))
+    hits = checkpoint(
         found.join(broadcast_up_to(passages, HASHES_PER_SCAN // 4), "hash")
-        .select("id", "item", "hash", F.arrays_zip("was", "slots").alias("slots")).distinct())
+        .select("id", "item", "hash", (F.col("at") - F.col("place")).alias("shift"), F.arrays_zip("was", "slots").alias("slots")))
+
+    # Slots can only lower a share, so pairs with too few windows are out whatever their slots.
+    sizes = passages.groupBy("item").agg(F.count("*").alias("windows"))
+    enough = (
+        hits.groupBy("id", "item").agg(F.count_distinct("hash").alias("held")).join(sizes, "item")
+        .filter(F.col("held") / F.col("windows") >= min_share).select("id", "item", "windows")
+    )
+    pairs = checkpoint(
+        hits.join(enough, ["id", "item"])
+        .select("id", "item", "windows", F.explode(occurrences(F.col("shift"), F.col("windows"))).alias("part"), "hash", "slots")
+        .distinct())
 
     usual = (
-        pairs.select("id", "item", F.explode("slots").alias("s")).groupBy("id", "item", "s").count()
-        .groupBy("id", "item", F.col("s.was").alias("was")).agg(F.max_by("s.slots", F.struct("count", "s.slots")).alias("now"))
-        .groupBy("id", "item").agg(F.map_from_entries(F.collect_list(F.struct("was", "now"))).alias("usual"))
+        pairs.select("id", "item", "part", F.explode("slots").alias("s")).groupBy("id", "item", "part", "s").count()
+        .groupBy("id", "item", "part", F.col("s.was").alias("was")).agg(F.max_by("s.slots", F.struct("count", "s.slots")).alias("now"))
+        .groupBy("id", "item", "part").agg(F.map_from_entries(F.collect_list(F.struct("was", "now"))).alias("usual"))
     )
-    held = (
-        pairs.join(usual, ["id", "item"], "left")
+    return (
+        pairs.join(usual, ["id", "item", "part"], "left")
         .filter(F.forall("slots", lambda s: F.col("usual")[s["was"]] == s["slots"]))
-        .groupBy("id", "item").agg(F.count_distinct("hash").alias("held"))
+        .groupBy("id", "item", "windows", "part").agg(F.count_distinct("hash").alias("held"))
+        .groupBy("id", "item", "windows").agg((F.max("held") / F.col("windows")).alias("share"))
+        .select("id", "item", "share", "windows").filter(F.col("share") >= min_share)
     )
-    sizes = passages.groupBy("item").agg(F.count("*").alias("windows"))
-    return held.join(sizes, "item").select(
-        "id", "item", (F.col("held") / F.col("windows")).alias("share"), "windows").filter(F.col("share") >= min_share)
 
 
 def without_benchmark(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

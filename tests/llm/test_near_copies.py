@@ -89,3 +89,14 @@ def test_slots_must_agree(spark):
     mixed = " ".join(f"on day {i} we saw w{i}" for i in range(12))
     found = decontamination.benchmark_matches(spark.createDataFrame([(1, same, None), (2, mixed, None)], DOCS), items)
     assert [r.id for r in found.filter(F.col("share") == 1).collect()] == [1]
+
+
+def test_each_copy_of_a_question_is_judged_by_itself(spark):
+    other = "Max Baker buys 17 apples for 2 dollars and gives Zoe 1 of them. How many apples does Max have left now?"
+    longer = QUESTION.replace("Anna", "her friend Anna")
+    docs = spark.createDataFrame([
+        (1, f"{QUESTION} {other}", None), (2, f"{other} {QUESTION}", None), (3, f"{QUESTION} {'and so on ' * 50} {other}", None),
+        (4, f"{longer} {other} {other.replace('17', '8').replace('Zoe', 'Ida')}", None)], DOCS)
+    items = spark.createDataFrame([(7, QUESTION)], "item_id int, text string")
+    found = {r.id: r.share for r in decontamination.benchmark_matches(docs, items).collect()}
+    assert found.keys() == {1, 2, 3, 4} and all(found[i] == 1 for i in (1, 2, 3))
