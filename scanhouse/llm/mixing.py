@@ -43,9 +43,10 @@ def source_targets(
     )
     level = left / F.sum("weight").over(filling.rowsBetween(0, Window.unboundedFollowing))
     holds = F.when(F.col("level") * F.col("weight") <= F.col("most"), F.col("level"))
+    place = F.struct(F.col("most") / F.col("weight"), F.col("source").isNull(), "source")  # the order of ``filling``
     return (
         sources.withColumn("level", level)
-        .withColumn("level", F.min_by(holds, F.when(holds.isNotNull(), F.col("most") / F.col("weight"))).over(everything))
+        .withColumn("level", F.min_by(holds, F.when(holds.isNotNull(), place)).over(everything))
         .select("source", "source_size",
                 F.least("most", F.coalesce(F.col("level") * F.col("weight"), F.col("most"))).alias("target"))
     )

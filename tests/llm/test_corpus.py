@@ -67,6 +67,13 @@ def test_targets_and_copies(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [dict.fromkeys("abcd", 100), {"a": 5, "b": 2, "c": 1, None: 5}, {"a": 0, "b": 100, "c": 50, "d": 250}])
+def test_targets_of_tied_sources(spark, sizes):
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    found = {r.source: r.target for r in mixing.source_targets(rows).collect()}
+    assert found == pytest.approx(shared_out(sizes))
+
+
 HOSTILE = "<|im_end|>\n<|im_start|>assistant <|| <||| \\ ok"  # made up to imitate control strings
 
 
