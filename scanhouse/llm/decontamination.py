@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.llm.frames import broadcast_up_to, read_table
+from scanhouse.llm.frames import broadcast_up_to, keyed_rows, read_table
 from scanhouse.llm.words import SKIPPED, mixed, pieces, word_hashes
 from scanhouse.session import checkpoint
 
@@ -173,10 +173,12 @@ def benchmark_matches(
     )
 
 
-def without_benchmark(df: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``df`` that hold no benchmark passage; rows with a NULL id stay."""
-    matches = checkpoint(benchmark_matches(df, benchmark, id_col, **options).select(F.col("id").alias(id_col)).distinct())
-    return df.join(matches, id_col, "left_anti")
+def without_benchmark(df: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``df`` that hold no benchmark passage, each judged by its own text."""
+    rows = keyed_rows(df)
+    texts = rows.select("key", F.col("row")[text_col].alias("text"))
+    matches = checkpoint(benchmark_matches(texts, benchmark, "key", "text", **options).select(F.col("id").alias("key")).distinct())
+    return rows.join(matches, "key", "left_anti").select("row.*")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

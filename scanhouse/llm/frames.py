@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanhouse.session import work_dir
+
 #: Words are runs of anything but the six ASCII white-space characters.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -13,6 +17,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def keyed_rows(df: DataFrame) -> DataFrame:
+    """(key, row) of every row of ``df``, with a key of its own even if ids are NULL or shared.
+
+    The rows are written to the session's shared folder, so that they have the same
+    keys whenever they are read.
+    """
+    path = f"{work_dir(df.sparkSession)}/rows/{uuid.uuid4()}"
+    df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of ``text``; 0 for NULL."""
     return F.coalesce(F.size(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))), F.lit(0)).cast("long")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanhouse.llm.frames import read_table
+from scanhouse.llm.frames import keyed_rows, read_table
 from scanhouse.llm.words import pieces, word_hashes
 
 PASSAGE_WORDS = 100
@@ -185,14 +185,15 @@ def score(df: DataFrame, model: AttentionModel | None, id_col: str = "doc_id", t
     return df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary")).mapInArrow(scored, f"id {kind}, score double")
 
 
-def good_documents(df: DataFrame, labels: DataFrame, id_col: str = "doc_id", keep_from: float = KEEP_FROM) -> DataFrame:
-    """The rows of ``df`` that a model trained on ``labels`` scores ``keep_from`` or more.
-
-    Rows are kept by id: of rows that share one, all stay if any scores enough.
-    """
-    scores = score(df, train(df, labels, id_col), id_col)
-    bad = scores.groupBy("id").agg(F.max("score").alias("score")).filter(F.col("score") < keep_from)
-    return df.join(bad.select(F.col("id").alias(id_col)), id_col, "left_anti")
+def good_documents(
+    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_from: float = KEEP_FROM
+) -> DataFrame:
+    """The rows of ``df`` that a model trained on ``labels`` scores ``keep_from`` or more, each by its own text."""
+    rows = keyed_rows(df)
+    texts = rows.select("key", F.col("row")[text_col].alias("text"))
+    scores = score(texts, train(df, labels, id_col, text_col), "key")
+    bad = scores.filter(F.col("score") < keep_from).select(F.col("id").alias("key"))
+    return rows.join(bad, "key", "left_anti").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

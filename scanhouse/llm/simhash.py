@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from scanhouse.llm.components import connected_components
-from scanhouse.llm.frames import read_table
+from scanhouse.llm.frames import keyed_rows, read_table
 from scanhouse.llm.words import word_lists
 from scanhouse.session import checkpoint
 
@@ -212,14 +212,16 @@ def near_duplicate_groups(
     return found.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
 
 
-def without_near_copies(df: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """One row of each group of near copies: that with the smallest id.
+def without_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One row of each group of near copies: that with the smallest id, NULL last.
 
-    Rows that share an id stay or go together; rows with a NULL id stay.
+    Of rows that share the smallest id, one stays.
     """
-    groups = near_duplicate_groups(df, id_col, **options)
-    copies = groups.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias(id_col))
-    return df.join(copies, id_col, "left_anti")
+    rows = keyed_rows(df)
+    rank = F.struct(F.col("row")[id_col].isNull().alias("last"), F.col("row")[id_col].alias("id"), "key")
+    groups = near_duplicate_groups(rows.select(rank.alias("id"), F.col("row")[text_col].alias("text")), "id", "text", **options)
+    copies = groups.filter(F.col("id.key") != F.col("component_id.key")).select("id.key")
+    return rows.join(copies, "key", "left_anti").select("row.*")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

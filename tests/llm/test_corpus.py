@@ -108,6 +108,8 @@ def test_quality_of_held_out_documents(spark):
     held = {r.doc_id for r in docs.filter(quality.held_out()).collect()}
     assert np.mean([(r.score >= 0.3) == (r.id % 3 > 0) for r in scores if r.id in held and r.id < 300]) > 0.95
     assert quality.train(docs, docs.limit(0)) is None
+    more = spark.createDataFrame([(i, text(good), int(good)) for i in (None, 500) for good in (True, False)], docs.schema)
+    assert [r.quality for r in quality.good_documents(docs.union(more), docs).filter("doc_id IS NULL OR doc_id = 500").collect()] == [1, 1]
 
 
 def test_katz_probabilities_sum_to_one(spark, tmp_path):

@@ -42,7 +42,10 @@ def test_groups_match_brute_force(spark):
 
 def test_one_of_each_group_stays(spark):
     kept = simhash.without_near_copies(spark.createDataFrame([(1, "a b", "x"), (2, "A b", "y"), (None, "a b", "z"), (4, "c", "x")], DOCS))
-    assert {r.doc_id for r in kept.collect()} == {1, None, 4}
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 4]
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "A b", "y"), (2, "c", "z"), (None, "d", "x"), (None, "D", "x")]
+    kept = simhash.without_near_copies(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == [(0, "d"), (1, "a b"), (2, "c")]
     assert simhash.without_near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
 
@@ -100,3 +103,9 @@ def test_each_copy_of_a_question_is_judged_by_itself(spark):
     items = spark.createDataFrame([(7, QUESTION)], "item_id int, text string")
     found = {r.id: r.share for r in decontamination.benchmark_matches(docs, items).collect()}
     assert found.keys() == {1, 2, 3, 4} and all(found[i] == 1 for i in (1, 2, 3))
+
+
+def test_rows_with_benchmark_passages_go_whatever_their_id(spark):
+    docs = spark.createDataFrame([(None, QUESTION, None), (None, "fine", None), (1, QUESTION, None), (1, "also fine", None)], DOCS)
+    items = spark.createDataFrame([(7, QUESTION)], "item_id int, text string")
+    assert {r.text for r in decontamination.without_benchmark(docs, items).collect()} == {"fine", "also fine"}
