@@ -1,13 +1,16 @@
-"""Find the licence of every file: from a notice in its text, or from the nearest licence file above it.
+"""Find the licence of every file: from its text, or from the nearest licence file above it.
 
-Windows of a text are compared with licence templates by the cosine of their TF-IDF
-vectors. Files without a notice inherit from the closest directory whose licence
+An SPDX tag names a text's licence. Other texts are compared as wholes with the full
+texts of licences, and then window by window with notices and short licences, by the
+cosine of their TF-IDF vectors. Files without a notice inherit from the closest directory whose licence
 file was recognised, by joining paths with the directories above them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -29,20 +32,49 @@ TEMPLATES = (
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or"
                      " promote products derived from this software without specific prior written permission."),
+    *[(f"{name}-{version}", f"This {what} is free software; you can redistribute it and/or modify it under the terms of the GNU"
+       f" {kind}General Public License as published by the Free Software Foundation; either version {version.removesuffix('.0')}"
+       " of the License, or (at your option) any later version.")
+      for name, what, kind, version in (
+          ("GPL", "program", "", "2.0"), ("GPL", "program", "", "3.0"), ("LGPL", "library", "Library ", "2.0"),
+          ("LGPL", "library", "Lesser ", "2.1"), ("LGPL", "library", "Lesser ", "3.0"), ("AGPL", "program", "Affero ", "3.0"))],
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not"
+                " use this file except in compliance with the License."),
+    *[(f"GFDL-{version}", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free"
+       f" Documentation License, Version {version} or any later version published by the Free Software Foundation")
+      for version in ("1.2", "1.3")],
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
 MIN_SIMILARITY = 0.8
+#: Full texts of up to this many words are also looked for within longer texts.
+SHORT_TEXT = 300
+SPDX_NAME = rb"\(*[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?\)*"
+SPDX_TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*(%b(?: +(?:AND|OR|WITH) +%b)*)" % (SPDX_NAME, SPDX_NAME))
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([-._].*)?$"
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifiers and full texts of licences. The AGPL is told from the GPL, whose text it shares, by its name."""
+    files = sorted(resources.files("scanhouse.llm").joinpath("license_texts").iterdir(), key=lambda f: f.name)
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files if f.name.endswith(".txt")}
+    texts["AGPL-3.0"] = re.sub("(?i)(GNU) (General)", r"\1 Affero \2", texts["GPL-3.0"])
+    return list(texts.items())
+
+
+def tagged(text: bytes | None) -> str | None:
+    """The licence expression of the first SPDX tag in a text."""
+    tag = SPDX_TAG.search(text or b"")
+    return tag and tag[1].decode()
+
+
 def _text_words(text: bytes | None, overlap: int) -> Iterator[np.ndarray]:
     """Word hashes of a text, piece by piece; each piece begins with the last words of the one before."""
     before = np.zeros(0, np.uint64)
@@ -106,22 +138,45 @@ def notices(
     df: DataFrame, id_col: str, path_col: str, text_col: str,
     templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """(id, path, license, similarity): the licence whose template is most like some window of the whole text.
+    """(id, path, license, similarity): what an SPDX tag says, else the full text most like the
+    whole text, else the licence whose template is most like some window of it.
 
-    Ties go to the template listed first; texts without a notice have NULL in both columns.
+    Whole texts are compared by the square roots of their word counts, so that frequent
+    words don't outweigh the others. Ties go to the template listed first; texts
+    without a notice have NULL in both columns.
     """
-    hashed = [word_hashes(text.encode(), SKIPPED)[0] for _, text in templates]
-    vocabulary = np.unique(np.concatenate(hashed))
-    counts = [np.bincount(_places(words, vocabulary), minlength=len(vocabulary) + 1) for words in hashed]
+    full = [(name, word_hashes(text.encode(), SKIPPED)[0]) for name, text in full_texts()]
+    sought = [(name, word_hashes(text.encode(), SKIPPED)[0]) for name, text in templates]
+    sought += [(name, words) for name, words in full if len(words) <= SHORT_TEXT]
+    vocabulary = np.unique(np.concatenate([words for _, words in sought + full]))
+    count = lambda words: np.bincount(_places(words, vocabulary), minlength=len(vocabulary) + 1)
+    counts = [count(words) for _, words in sought]
     weights = inverse_frequencies(df, text_col, vocabulary)
-    names, overlap = [name for name, _ in templates], max(map(len, hashed)) - 1
+    names, overlap = [name for name, _ in sought], max(len(words) for _, words in sought) - 1
     parts = (np.array(counts) * weights) ** 2
     parts /= parts.sum(axis=1, keepdims=True)
+    wholes = np.sqrt([count(words) for _, words in full]) * weights
+    wholes /= np.sqrt((wholes**2).sum(axis=1, keepdims=True))
+
+    def whole(text: bytes | None) -> tuple[str | None, float]:
+        held = np.zeros(len(weights))
+        for words in _text_words(text, 0):
+            held += np.bincount(_places(words, vocabulary), minlength=len(weights))
+        length = np.sqrt(held @ weights**2)
+        held[-1] = 0  # words of no licence count for the length alone
+        like = wholes @ (np.sqrt(held) * weights) / max(length, 1e-9)
+        top = int(np.argmax(like))
+        return (full[top][0], min(float(like[top]), 1.0)) if like[top] >= min_similarity else (None, 0.0)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             licenses, similarities = [], []
             for text in batch.column(2):
+                name, similarity = (tag, 1.0) if (tag := tagged(text.as_py())) else whole(text.as_py())
+                if name:
+                    licenses.append(name)
+                    similarities.append(similarity)
+                    continue
                 best = np.zeros(len(names))
                 for words in _text_words(text.as_py(), overlap):
                     places = _places(words, vocabulary)

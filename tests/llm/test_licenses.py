@@ -55,3 +55,19 @@ def test_notices_and_inheritance(spark):
         (7, None, None, None), (8, None, "CC-BY-NC-4.0", None), *[(8, "a/empty.py", *gpl)] * 2, (None, "plain.py", *mit),
     ])
     assert licenses.file_licenses(files.limit(0)).count() == 0
+
+
+def test_full_texts_headers_and_tags(spark):
+    full = dict(licenses.full_texts())
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public"
+              " License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.\n")
+    code = "".join(f"value{i} = {i}\n" for i in range(400))
+    files = {f"{name}/LICENSE": (name, "Copyright (c) 2019 The Authors\n\n" + text) for name, text in full.items()}
+    files |= {f"quoted/{name}.c": (name, f"/* {full[name]} */\n{code}") for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")}
+    files |= {
+        "a.py": ("GPL-3.0", header + code), "b.py": ("GPL-2.0", header.replace("version 3", "version 2") + code),
+        "c.py": ("GPL-2.0-only OR MIT", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */\n" + code), "d.py": (None, code),
+    }
+    rows = [(i, path, text) for i, (path, (_, text)) in enumerate(files.items())]
+    found = licenses.notices(spark.createDataFrame(rows, "doc_id long, path string, text string"), "doc_id", "path", "text").collect()
+    assert {r.path: r.license for r in found} == {path: name for path, (name, _) in files.items()}
