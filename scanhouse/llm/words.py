@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 
@@ -65,3 +66,27 @@ def word_hashes(text: bytes, skipped: np.ndarray = SPACES) -> tuple[np.ndarray,
     place = (np.arange(len(at), dtype=np.int32) - np.repeat(first.astype(np.int32), sizes)) % len(PLACE_FACTORS)
     hashes = np.add.reduceat(BYTE_CODES[data[at]] * PLACE_FACTORS[place], first)
     return mixed(hashes), at[first], at[first + sizes - 1] + 1
+
+
+BASE = 0x9E3779B97F4A7C13
+EXACT_CODES = np.random.default_rng(8).integers(0, 2**64, 256, np.uint64)
+
+
+@cache
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse, modulo 2**64."""
+    return tuple(np.append(np.uint64(1), np.full(size, base, np.uint64).cumprod()) for base in (BASE, pow(BASE, -1, 2**64)))
+
+
+def exact_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of a text, unchanged, and where each begins.
+
+    A word's hash is a polynomial of its bytes, taken from running sums over the text.
+    """
+    data = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(~SPACES[data], prepend=False, append=False))
+    begins, ends = edges[::2], edges[1::2]
+    up, down = powers(1 << max(18, len(data).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(EXACT_CODES[data] * up[:len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[begins]) * down[begins]), begins
