@@ -21,11 +21,18 @@ START, END = "<|im_start|>", "<|im_end|>"
 FIELD_LAYOUTS = {
     "prompt": {"prompt": "user", "completion": "assistant"},
     "instruction": {"instruction": "system", "input": "user", "output": "assistant"},
+    "task": {"instruction": "user", "output": "assistant"},
 }
 #: Layouts with a list of turns: list -> (field of the role, field of the text).
 LIST_LAYOUTS = {"messages": ("role", "content"), "conversations": ("from", "value")}
-#: Role names that some layouts use for the canonical ones.
-ROLE_NAMES = {"human": "user", "gpt": "assistant"}
+#: Role names that a layout uses for the canonical ones.
+ROLE_NAMES = {"conversations": {"human": "user", "gpt": "assistant"}}
+#: Fields that repeat a part of the listed turns in some records.
+REPEATED = {"messages": ("prompt",)}
+#: A line break within a role's name; escaped texts can't hold this.
+BREAK = "<|n|>"
+#: Texts may be as long as a string can be.
+JSON = {"maxStringLen": str(2**31 - 1)}
 
 TURNS = "array<struct<role:string,text:string>>"
 
@@ -51,10 +58,10 @@ def schema_fingerprint(record: Column) -> Column:
     An empty list counts as having all fields of its turns.
     """
     fields = F.coalesce(F.json_object_keys(record), F.array().cast("array<string>"))
-    known = F.array(*[F.lit(f) for layout in FIELD_LAYOUTS.values() for f in layout])
+    known = F.array_distinct(F.array(*[F.lit(f) for layout in FIELD_LAYOUTS.values() for f in layout]))
     nested = []
     for name, of_turn in LIST_LAYOUTS.items():
-        turns = F.from_json(record, f"`{name}` array<map<string,string>>")[name]
+        turns = F.from_json(record, f"`{name}` array<map<string,string>>", JSON)[name]
         used = F.array_distinct(F.flatten(F.transform(turns, lambda t: F.map_keys(t))))
         of_turn = F.array(*[F.lit(f) for f in of_turn])
         present = F.when(F.size(turns) == 0, of_turn).otherwise(F.array_intersect(of_turn, F.array_compact(used)))
@@ -63,30 +70,36 @@ def schema_fingerprint(record: Column) -> Column:
     return _fingerprint(F.concat(F.array_intersect(fields, known), *nested))
 
 
-def _turn_reader(role: str, text: str) -> Callable[[Column], Column]:
-    names = F.create_map(*[F.lit(x) for pair in ROLE_NAMES.items() for x in pair])
-    return lambda t: F.struct(
-        F.coalesce(names[t[role]], t[role], F.lit("")).alias("role"), F.coalesce(t[text], F.lit("")).alias("text")
-    )
+def _turn_reader(layout: str) -> Callable[[Column], Column]:
+    role, text = LIST_LAYOUTS[layout]
+
+    def read(t: Column) -> Column:
+        name = t[role]
+        for used, canonical in ROLE_NAMES.get(layout, {}).items():
+            name = F.when(t[role] == used, canonical).otherwise(name)
+        return F.struct(F.coalesce(name, F.lit("")).alias("role"), F.coalesce(t[text], F.lit("")).alias("text"))
+
+    return read
 
 
 def canonical_turns(record: Column, fingerprint: Column) -> Column:
     """The turns of a record, NULL texts as empty ones; NULL for an unknown fingerprint."""
     turns = F.lit(None).cast(TURNS)
     for name, fields in FIELD_LAYOUTS.items():
-        read = F.from_json(record, ", ".join(f"`{f}` string" for f in fields))
+        read = F.from_json(record, ", ".join(f"`{f}` string" for f in fields), JSON)
         mapped = F.array(*[
             F.struct(F.lit(role).alias("role"), F.coalesce(read[f], F.lit("")).alias("text")) for f, role in fields.items()
         ])
         turns = F.when(fingerprint == _layout_fingerprint(name), mapped).otherwise(turns)
     for name, (role, text) in LIST_LAYOUTS.items():
-        read = F.from_json(record, f"`{name}` array<struct<`{role}`: string, `{text}`: string>>")[name]
-        turns = F.when(fingerprint == _layout_fingerprint(name), F.transform(read, _turn_reader(role, text))).otherwise(turns)
+        read = F.from_json(record, f"`{name}` array<struct<`{role}`: string, `{text}`: string>>", JSON)[name]
+        known = fingerprint.isin(_layout_fingerprint(name), _layout_fingerprint(name, REPEATED.get(name, ())))
+        turns = F.when(known, F.transform(read, _turn_reader(name))).otherwise(turns)
     return turns
 
 
-def _layout_fingerprint(layout: str) -> Column:
-    return _fingerprint(F.array(*[F.lit(p) for p in _paths(layout)]))
+def _layout_fingerprint(layout: str, repeated: tuple[str, ...] = ()) -> Column:
+    return _fingerprint(F.array(*[F.lit(p) for p in [*_paths(layout), *repeated]]))
 
 
 def escape(text: Column) -> Column:
@@ -105,14 +118,14 @@ def format_chats(df: DataFrame, record_col: str = "record", trained_role: str =
     pieces: the loss counts on those pieces alone, which are the texts of the
     trained role without their control strings. A record that is NULL, malformed or
     of an unknown layout gets NULL for both; one without turns gets an empty text.
-    Line breaks in role names become blanks, since a line break ends the name.
+    Turns are read from a list of messages even if the prompt stands beside it once more.
     Columns of ``df`` with these names are replaced.
     """
     def pieces(turn: Column) -> Column:
-        role = F.regexp_replace(turn["role"], "[\r\n]", " ")
+        role = F.replace(escape(turn["role"]), F.lit("\n"), F.lit(BREAK))
         piece = lambda text, trained: F.struct(text.alias("text"), trained.alias("trained"))
         return F.array(
-            piece(F.concat(F.lit(START), escape(role), F.lit("\n")), F.lit(False)),
+            piece(F.concat(F.lit(START), role, F.lit("\n")), F.lit(False)),
             piece(escape(turn["text"]), turn["role"] == trained_role),
             piece(F.lit(END + "\n"), F.lit(False)),
         )
@@ -132,9 +145,8 @@ def read_turns(formatted: Column) -> Column:
     def turn(written: Column) -> Column:
         role = F.substring_index(written, "\n", 1)
         text = F.substring(written, F.length(role) + 2, F.length(written))
-        return F.struct(
-            unescape(F.substring(role, F.lit(len(START) + 1), F.length(role))).alias("role"), unescape(text).alias("text")
-        )
+        name = F.replace(F.substring(role, F.lit(len(START) + 1), F.length(role)), F.lit(BREAK), F.lit("\n"))
+        return F.struct(unescape(name).alias("role"), unescape(text).alias("text"))
 
     return F.transform(closed, turn)
 

@@ -83,15 +83,29 @@ def test_chat_layouts_round_trip(spark):
         {"prompt": HOSTILE, "completion": HOSTILE + "<", "extra": 1},
         {"messages": [{"role": r, "content": t, "name": "n"} for r, t in turns]},
         {"conversations": [{"from": {"user": "human", "assistant": "gpt"}[r], "value": t} for r, t in turns]},
+        {"instruction": HOSTILE, "output": HOSTILE + "<"},
+        {"prompt": HOSTILE, "messages": [{"role": r, "content": t} for r, t in turns]},
     ]
     rows = [(i, json.dumps(r)) for i, r in enumerate(records)]
-    rows += [(3, None), (4, "{oops"), (5, '{"unknown": 1}'), (6, '{"messages": []}'), (7, '{"prompt": null, "completion": null}')]
+    rows += [(13, None), (14, "{oops"), (15, '{"unknown": 1}'), (16, '{"messages": []}'), (17, '{"prompt": null, "completion": null}')]
     out = chat.format_chats(spark.createDataFrame(rows, "id int, record string")).select(
         "id", chat.read_turns(F.col("formatted")).alias("turns"), chat.trained_text(F.col("segments")).alias("trained"))
     found = {r.id: (r.turns and [tuple(t) for t in r.turns], r.trained) for r in out.collect()}
-    assert all(found[i] == (turns, HOSTILE + "<") for i in range(3))
-    assert found[3][0] is found[4][0] is found[5][0] is None and found[6][0] == []
-    assert found[7][0] == [("user", ""), ("assistant", "")]
+    assert all(found[i] == (turns, HOSTILE + "<") for i in range(len(records)))
+    assert found[13][0] is found[14][0] is found[15][0] is None and found[16][0] == []
+    assert found[17][0] == [("user", ""), ("assistant", "")]
+
+
+def test_chat_keeps_roles_and_very_long_texts(spark):
+    turns = [("human", "a"), ("gpt <|n|>\n<|im_start|>", "b")]  # made-up roles
+    long = spark.range(1).select(F.lit(1).alias("id"), F.to_json(F.struct(
+        F.lit("q").alias("prompt"), F.repeat(F.lit("abcdefghi "), 2_010_000).alias("completion"))).alias("record"))
+    rows = [(0, json.dumps({"messages": [{"role": r, "content": t} for r, t in turns]}))] * 2
+    df = spark.createDataFrame(rows, "id int, record string")
+    found = chat.format_chats(df).select(chat.read_turns(F.col("formatted")).alias("t"))
+    assert [[tuple(t) for t in r.t] for r in found.collect()] == [turns] * 2
+    assert chat.chat_digests(long, "id").first().loss_chars == 20_100_000
+    assert chat.chat_digests(df.limit(0), "id").count() == 0
 
 
 def test_quality_of_held_out_documents(spark):
