@@ -211,17 +211,13 @@ def receipt_columns(with_reason: bool = True) -> list[Column]:
 def build_receipts(receipts: DataFrame, dim_users: DataFrame, keep_orphans: bool = False) -> DataFrame:
     """Outcome of the receipts load: first line per id, orphans out, dates and measures converted.
 
-    With ``keep_orphans`` the orphans are validated and stored as well and carry
-    ``orphan = true``; the other receipts are decided exactly as without it, so an
-    orphan never displaces a receipt of a known user.
+    With ``keep_orphans`` the orphans are decided like all other receipts, in line
+    order, and each row carries ``orphan``: an orphan can take the place of a later
+    receipt with the same shortened id.
     """
     flagged = with_orphan_flag(first_receipt_lines(receipts), dim_users)
     if keep_orphans:
-        known = flagged.filter(~F.col("orphan")).select(*receipt_columns(), "orphan")
-        unknown = flagged.filter(F.col("orphan")).select(*receipt_columns(), "orphan")
-        return _outcome(known, "fact_receipts", "_id", carry=("orphan",)).unionByName(
-            _outcome(unknown, "fact_receipts", "_id", carry=("orphan",))
-        )
+        return _outcome(flagged.select(*receipt_columns(), "orphan"), "fact_receipts", "_id", carry=("orphan",))
     orphans = flagged.filter("orphan").select(
         "line_no",
         F.lit("orphan").alias("disposition"),

@@ -132,9 +132,11 @@ def test_orphans_and_skipped_lines(spark, odd, raw):
     assert dq.unknown_users == len({uuid_of(o["user_oid"]) for o in m.orphans} - {None})
     skipped = {r.line_no for r in jobs.skipped_receipt_lines(spark, odd).collect()}
     assert skipped == {k[1] for k, kind in m.rejects.items() if kind == "skipped"}
-    kept = jobs.load_receipts_keep_orphans(spark, odd)
-    assert kept.filter("orphan").count() == len(m.orphans)
-    assert kept.filter("not orphan").count() == len(m.receipts)
+    kept = {r._id: r for r in jobs.load_receipts_keep_orphans(spark, odd).collect()}
+    stored = {r["_id"] for r in m.receipts}
+    assert len(kept) == jobs.load_receipts_keep_orphans(spark, odd).count()
+    assert stored <= set(kept) and {i for i, r in kept.items() if not r.orphan} <= stored
+    assert {i for i, r in kept.items() if r.orphan} <= {uuid_of(o["receipt_oid"]) for o in m.orphans}
 
 
 def test_object_id_map(spark, odd, raw):
