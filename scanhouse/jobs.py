@@ -90,6 +90,12 @@ def load_later_exports(spark: SparkSession, source_dir: str, cutoff: str = "2020
     return I.load_in_two_steps(spark, source_dir, cutoff)
 
 
+def load_without_deleted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the warehouse without what completed deletion requests removed, and keep it out of a repeated load."""
+    requests, done = (spark.read.parquet(f"{source_dir.rstrip('/')}/deletion_{t}.parquet") for t in ("requests", "completions"))
+    return I.load_without_deleted(spark, source_dir, requests.join(done.select("request_id"), "request_id", "left_semi"))
+
+
 def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every export record the loads did not store, with its kind, table and reason."""
     return W.warehouse_for(spark, source_dir).rejects()
