@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanhouse.llm.frames import read_table
-from scanhouse.llm.words import exact_hashes, mixed
+from scanhouse.llm.words import exact_hashes, mixed, powers
 
 WINDOW = 13
 ROUNDS = 2
@@ -79,12 +79,19 @@ def least_between(names: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.n
 
 
 def picked(words: np.ndarray, texts: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
-    """For the window at each of ``starts``, the least name among its symbols of the highest round that has any."""
+    """For the window at each of ``starts``, one of its symbols from the highest round that has any.
+
+    Symbols go by a hash of all words that decide about them, so that few others share it.
+    """
+    up, down = powers(1 << max(18, len(words).bit_length()))
+    sums = np.append(np.uint64(0), np.cumsum(words * up[:len(words)]))
     rounds = [symbols_of(words, texts)]
     for number in range(ROUNDS):
         rounds.append(next_round(rounds[-1], number))
     found, left = np.zeros(len(starts), np.uint64), np.arange(len(starts))
-    for names, low, high, _ in reversed(rounds):
+    for _, low, high, _ in reversed(rounds):
+        from_word, to_word = np.maximum(low, 0), np.minimum(high, len(words))
+        names = mixed((sums[to_word] - sums[from_word]) * down[from_word])
         # How many symbols begin before each word, and how many end by it.
         begun, ended = (np.cumsum(np.bincount(bound, minlength=len(words) + 3)) for bound in (low + 2, high + 1))
         first, end = begun[starts[left] + 1], ended[starts[left] + window + 1]
