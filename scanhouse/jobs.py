@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scanhouse import schemas
 from scanhouse.plans import behaviour as B
+from scanhouse.plans import history as H
 from scanhouse.plans import intake as I
 from scanhouse.plans import loads as L
 from scanhouse.plans import maintenance as M
@@ -281,6 +282,12 @@ def brand_month_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.store_brand_month_summary(wh, _lines(wh))
 
 
+def brand_reach_by_period(spark: SparkSession, source_dir: str, months: int = 3) -> DataFrame:
+    """Estimated different users per brand in every period of some months, from stored monthly sketches."""
+    wh = _wh(spark, source_dir)
+    return H.brand_reach_by_period(wh, _lines(wh), months)
+
+
 # ----------------------------------------------------------------------------- behaviour over time
 
 
@@ -296,6 +303,12 @@ def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return B.signup_cohort_retention(wh.table("dim_users"), wh.table("fact_receipts"))
 
 
+def user_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Receipts, scans, spend and favourite brand of every stored user, with or without receipts."""
+    wh = _wh(spark, source_dir)
+    return B.user_activity_profile(wh.table("dim_users"), wh.table("fact_receipts"), _lines(wh))
+
+
 def receipt_total_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts whose own total or item count disagrees with their stored lines."""
     wh = _wh(spark, source_dir)
@@ -349,6 +362,11 @@ def dq_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return QA.dq_report(t["dim_users"], t["dim_brands"], t["fact_receipts"], t["dim_items"])
 
 
+def quality_by_landing_month(spark: SparkSession, source_dir: str, limit: float = 0.05) -> DataFrame:
+    """The four data-quality checks per month of landing, kept as a table, with months where a share crossed its limit."""
+    return H.quality_by_landing_month(_wh(spark, source_dir), limit)
+
+
 def dq_orphan_receipts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Receipts dropped for an unknown user, the users they name, and their share."""
     return QA.dq_orphan_receipts(_flagged_receipts(_wh(spark, source_dir)))

@@ -211,3 +211,42 @@ WITH deleted AS (
 SELECT export, line_no, entity, object_id, effective_at, landed_at
 FROM carried JOIN deleted USING (entity, object_id) JOIN landed USING (export, line_no) WHERE landed_at > effective_at
 """
+
+
+def user_activity_profile(dim_users: DataFrame, fact_receipts: DataFrame, lines: DataFrame) -> DataFrame:
+    """What each stored user did by their receipts, one row per user, with or without receipts.
+
+    ``days_inactive`` counts calendar days from the user's last scan to the latest scan of
+    anyone; ``top_brand_id`` is the brand with the most branded lines, the smallest id first.
+    Receipts are summed up before they are joined, so a user with very many is one row by then.
+    """
+    receipts = fact_receipts.filter("user_id IS NOT NULL")
+    with_login = receipts.join(dim_users.select(F.col("_id").alias("user_id"), "last_login"), "user_id")
+    active = with_login.groupBy("user_id").agg(
+        F.count("*").alias("receipts"), F.min("date_scanned").alias("first_scan"), F.max("date_scanned").alias("last_scan"),
+        F.count_if(F.col("date_scanned").isNotNull() & F.coalesce(F.col("date_scanned") > F.col("last_login"), F.lit(True))).alias("scans_after_login"),
+        F.sum("total_spent").alias("total_spent"), F.sum("points_earned").alias("points_earned"))
+    counts = lines.filter("user_id IS NOT NULL").groupBy("user_id", "brand_id").agg(F.count("*").alias("n"))
+    favourite = counts.groupBy("user_id").agg(F.min(F.struct(-F.col("n"), "brand_id"))["brand_id"].alias("top_brand_id"))
+    latest = fact_receipts.select(F.max("date_scanned")).scalar()
+    none = {c: F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in {
+        "receipts": "bigint", "scans_after_login": "bigint", "total_spent": "decimal(20,2)", "points_earned": "decimal(20,2)"}.items()}
+    return dim_users.select(F.col("_id").alias("user_id"), "last_login").join(active, "user_id", "left").join(favourite, "user_id", "left").select(
+        "user_id", "last_login", none["receipts"], "first_scan", "last_scan", none["scans_after_login"],
+        F.date_diff(latest, F.col("last_scan")).alias("days_inactive"), none["total_spent"], none["points_earned"], "top_brand_id")
+
+
+USER_ACTIVITY_PROFILE_SQL = """
+WITH counts AS (
+  SELECT r.user_id, i.brand_id, count(*) AS n
+  FROM fact_receipt_items l JOIN fact_receipts r ON l.receipt_id = r._id JOIN dim_items i ON l.item_id = i._id
+  WHERE i.brand_id IN (SELECT _id FROM dim_brands) GROUP BY ALL),
+favourite AS (SELECT user_id, brand_id FROM counts QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, brand_id) = 1)
+SELECT u._id AS user_id, u.last_login, count(r._id) AS receipts, min(r.date_scanned) AS first_scan, max(r.date_scanned) AS last_scan,
+  count(*) FILTER (r.date_scanned > u.last_login OR (u.last_login IS NULL AND r.date_scanned IS NOT NULL)) AS scans_after_login,
+  date_diff('day', max(r.date_scanned), (SELECT max(date_scanned) FROM fact_receipts)) AS days_inactive,
+  CAST(coalesce(sum(r.total_spent), 0) AS DECIMAL(20,2)) AS total_spent, CAST(coalesce(sum(r.points_earned), 0) AS DECIMAL(20,2)) AS points_earned,
+  any_value(f.brand_id) AS top_brand_id
+FROM dim_users u LEFT JOIN fact_receipts r ON r.user_id = u._id LEFT JOIN favourite f ON f.user_id = u._id
+GROUP BY u._id, u.last_login
+"""

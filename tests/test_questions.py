@@ -9,6 +9,7 @@ import pytest
 
 from scanhouse import jobs, schemas
 from scanhouse.plans import behaviour as B
+from scanhouse.plans import history as H
 from scanhouse.plans import maintenance as M
 from scanhouse.plans import quality as QA
 from scanhouse.plans import questions as Q
@@ -54,6 +55,8 @@ CASES = [
     ("scan_delay_distribution", QA.SCAN_DELAY_DISTRIBUTION_SQL, False),
     ("item_brands_by_barcode", M.ITEM_BRANDS_BY_BARCODE_SQL, False),
     ("brands_bought_together", B.BRANDS_BOUGHT_TOGETHER_SQL, False),
+    ("user_activity_profile", B.USER_ACTIVITY_PROFILE_SQL, False),
+    ("brand_reach_by_period", H.BRAND_REACH_BY_PERIOD_SQL, False),
     ("signup_cohort_retention", B.SIGNUP_COHORT_RETENTION_SQL, False),
     ("receipt_total_mismatches", B.RECEIPT_TOTAL_MISMATCHES_SQL, False),
     ("suggest_item_brands", B.SUGGEST_ITEM_BRANDS_SQL, False),
@@ -112,3 +115,18 @@ def test_scan_delay_buckets_cover_every_receipt(spark, sf001):
     assert math.isclose(sum(r.share for r in rows), 1.0)
     late = sum(r.receipts for r in rows if r.min_days is not None and r.min_days > 100)
     assert late == jobs.dq_late_scans(spark, sf001).first()[0]
+
+
+def test_quality_by_landing_month_adds_up(spark, sf001):
+    rows = jobs.quality_by_landing_month(spark, sf001, limit=0.2).collect()
+    report = jobs.dq_report(spark, sf001).first()
+    last, failing = {}, {}
+    for r in sorted(rows, key=lambda r: (r.check_name, r.landed_month)):
+        before = last.get(r.check_name)
+        assert r.share == r.failing / r.rows and r.crossed == (r.share > 0.2 and (before is None or before.share <= 0.2))
+        last[r.check_name] = r
+        failing[r.check_name] = failing.get(r.check_name, 0) + r.failing
+    assert failing["late_scans"] == report.late_scan_count
+    assert math.isclose(last["missing_last_login"].total_share, report.proportion_null_lastlogin)
+    assert math.isclose(last["missing_brand_code"].total_share, report.proportion_null_brand_code)
+    assert math.isclose(last["unbranded_items"].total_share, report.proportion_of_brand_id_null)
