@@ -1,9 +1,10 @@
 """Find documents that hold benchmark passages, also with other numbers, names or units.
 
 Passages and documents are rewritten as templates: numbers, units after numbers and
-names within sentences become typed placeholders. Windows of template words are
-joined by hash. What stood in a passage's slots must then map to one value each in
-the document, which tells a question with new parameters from a chance likeness.
+names become typed placeholders. Windows of template words are joined by hash. What
+stood in a passage's slots must then map to one value each in the document, which tells
+a question with new parameters from a chance likeness. Windows of the plain words are
+joined too, so that a copy is found in whatever case it is written.
 """
 
 from __future__ import annotations
@@ -35,27 +36,53 @@ UNIT_HASHES = word_hashes(" ".join(UNITS).encode())[0]
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = word_hashes(b"<number> <unit> <name>")[0]
 
 
-def template(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The template words of a text by hash, which of them fill a slot, and where they begin and end.
+#: Sets the hashes of plain windows apart from those of templates.
+PLAIN = np.uint64(0x5851F42D4C957F2D)
+
+
+def small_words(df: DataFrame, text_col: str) -> np.ndarray:
+    """Sorted hashes of the words that occur without capitals in the texts of a benchmark."""
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [np.zeros(0, np.uint64)]
+            for text in batch.column(0):
+                for piece in pieces(text.as_py()):
+                    hashes, begin, _ = word_hashes(piece, SKIPPED)
+                    words.append(hashes[~is_capital(np.frombuffer(piece, np.uint8)[begin])])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(words)).view(np.int64))], ["word"])
+
+    words = df.select(F.col(text_col).cast("binary")).mapInArrow(found, "word bigint").distinct().toArrow()["word"]
+    return np.sort(words.to_numpy().view(np.uint64))
+
+
+def is_capital(data: np.ndarray) -> np.ndarray:
+    return (data >= 65) & (data <= 90)
+
+
+def template(text: bytes, small: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words of a text and its template by hash, which of them fill a slot, and where they begin and end.
 
     A number is a word that begins with a digit; a unit follows a number; a name is a
-    word within a sentence whose first letter alone is a capital (A-Z).
+    word whose first letter alone is a capital (A-Z). The first word of a sentence is
+    one only if it is not among the ``small`` words.
     """
     words, begin, end = word_hashes(text, SKIPPED)
     if not len(words):
-        return words, begin.astype(bool), begin, end
+        return words, words, begin.astype(bool), begin, end
+    plain = words.copy()
     data = np.frombuffer(text + b" ", np.uint8)
-    capital = (data >= 65) & (data <= 90)
+    capital = is_capital(data)
     capitals = np.cumsum(capital)
     name = capital[begin] & (capitals[end - 1] == capitals[begin]) & (end - begin > 1)
-    name[1:] &= ~np.isin(data[end[:-1]], list(b".!?:"))
-    name[0] = False
+    opens = np.append(True, np.isin(data[end[:-1]], list(b".!?:")))
+    first = np.flatnonzero(name & opens)
+    name[first] = ~np.isin(words[first], small)
     number = (data[begin] >= 48) & (data[begin] <= 57)
     unit = np.zeros(len(words), bool)
     after = np.flatnonzero(number[:-1]) + 1
     unit[after] = np.isin(words[after], UNIT_HASHES)
     words[name], words[number], words[unit] = NAME_SLOT, NUMBER_SLOT, UNIT_SLOT
-    return words, name | number | unit, begin, end
+    return plain, words, name | number | unit, begin, end
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -65,44 +92,49 @@ def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def template_windows(df: DataFrame, id_col: str, text_col: str, width: int = WINDOW, wanted: np.ndarray | None = None) -> DataFrame:
-    """(id, at, hash, slots) of the template windows of every text, or of those with a ``wanted`` hash.
+def template_windows(
+    df: DataFrame, id_col: str, text_col: str, small: np.ndarray, width: int = WINDOW, wanted: np.ndarray | None = None
+) -> DataFrame:
+    """(id, at, hash, plain, slots) of the template and plain windows of every text, or of those with a ``wanted`` hash.
 
-    ``slots`` lists what stands in the window's placeholders. Long texts are read in
-    pieces that overlap by a window.
+    ``slots`` lists what stands in the window's placeholders; plain windows have none.
+    Long texts are read in pieces that overlap by a window.
     """
-    sent = df.sparkSession.sparkContext.broadcast(wanted)
+    sent = df.sparkSession.sparkContext.broadcast((small, wanted))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        looked_for = sent.value
+        small, looked_for = sent.value
         for batch in batches:
-            ids, places, hashes, slots = [], [], [], []
+            ids, places, hashes, kinds, slots = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 before, rest = 0, b""
                 for piece in pieces(text.as_py()):
                     piece = rest + piece
-                    words, slot, begin, end = template(piece)
-                    keys = window_hashes(words, width)
+                    plain, words, slot, begin, end = template(piece, small)
+                    keys = np.concatenate([window_hashes(words, width), window_hashes(plain, width) ^ PLAIN])
+                    count = len(keys) // 2
                     hits = np.arange(len(keys))
                     if looked_for is not None:
                         near = np.minimum(np.searchsorted(looked_for, keys), len(looked_for) - 1)
                         hits = np.flatnonzero(looked_for[near] == keys)
-                    for i in hits.tolist():
+                    for hit in hits.tolist():
+                        i = hit % count
                         ids.append(row)
                         places.append(before + i)
-                        hashes.append(keys[i])
-                        filled = [k for k in range(i, i + width) if slot[k]]
+                        hashes.append(keys[hit])
+                        kinds.append(hit >= count)
+                        filled = [k for k in range(i, i + width) if slot[k]] if hit < count else []
                         slots.append([piece[begin[k] : end[k]].decode("utf-8", "replace") for k in filled])
-                    before += len(keys)
+                    before += count
                     rest = piece[begin[-width + 1] :] if len(words) >= width else piece
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(ids, pa.int64())), pa.array(places, pa.int64()),
-                 pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(slots, pa.list_(pa.string()))],
-                ["id", "at", "hash", "slots"])
+                 pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(kinds, pa.bool_()), pa.array(slots, pa.list_(pa.string()))],
+                ["id", "at", "hash", "plain", "slots"])
 
     kind = df.schema[id_col].dataType.simpleString()
     return df.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary")).mapInArrow(
-        found, f"id {kind}, at bigint, hash bigint, slots array<string>")
+        found, f"id {kind}, at bigint, hash bigint, plain boolean, slots array<string>")
 
 
 def occurrences(shift: Column, windows: Column) -> Column:
@@ -126,26 +158,28 @@ def benchmark_matches(
 ) -> DataFrame:
     """Pairs (id, item, share, windows) of texts and the benchmark passages that they hold.
 
-    ``share`` is the part of the passage's distinct windows that the text holds with
+    ``share`` is the part of the passage's distinct windows that the text holds, of the
+    plain ones or of the template's, whichever is more. Template windows need
     consistent slots: each slot value of the passage stands for the value it has in
     most windows, and windows with another value don't count. A text can hold a
     passage several times with different values, so each of the ``occurrences`` is
-    judged by itself and the best share counts. NULL and empty texts, and passages
+    judged by itself and the best share counts. Texts with the same id count as one. NULL and empty texts, and passages
     of fewer words than a window, match nothing.
     """
+    small = small_words(benchmark, item_text_col)
     passages = checkpoint(
-        template_windows(benchmark, item_col, item_text_col)
-        .groupBy(F.col("id").alias("item"), "hash").agg(F.min(F.struct("at", "slots")).alias("first"))
+        template_windows(benchmark, item_col, item_text_col, small)
+        .groupBy(F.struct("id", "plain").alias("item"), "hash").agg(F.min(F.struct("at", "slots")).alias("first"))
         .select("item", "hash", F.col("first.at").alias("place"), F.col("first.slots").alias("was")))
     hashes = passages.select("hash").distinct()
     scans = max(1, -(-hashes.count() // HASHES_PER_SCAN))
-    found = template_windows(df.limit(0), id_col, text_col)
+    found = template_windows(df.limit(0), id_col, text_col, small)
     for scan in range(scans if passages.take(1) else 0):
         part = hashes.filter(F.pmod("hash", F.lit(scans)) == scan)
         wanted = np.sort(part.toArrow()["hash"].to_numpy().view(np.uint64))
-        found = found.union(template_windows(df, id_col, text_col, wanted=wanted))
+        found = found.union(template_windows(df, id_col, text_col, small, wanted=wanted))
     hits = checkpoint(
-        found.join(broadcast_up_to(passages, HASHES_PER_SCAN // 4), "hash")
+        found.drop("plain").join(broadcast_up_to(passages, HASHES_PER_SCAN // 4), "hash")
         .select("id", "item", "hash", (F.col("at") - F.col("place")).alias("shift"), F.arrays_zip("was", "slots").alias("slots")))
 
     # Slots can only lower a share, so pairs with too few windows are out whatever their slots.
@@ -169,7 +203,9 @@ def benchmark_matches(
         .filter(F.forall("slots", lambda s: F.col("usual")[s["was"]] == s["slots"]))
         .groupBy("id", "item", "windows", "part").agg(F.count_distinct("hash").alias("held"))
         .groupBy("id", "item", "windows").agg((F.max("held") / F.col("windows")).alias("share"))
-        .select("id", "item", "share", "windows").filter(F.col("share") >= min_share)
+        .filter(F.col("share") >= min_share)
+        .groupBy("id", F.col("item.id").alias("item")).agg(F.max(F.struct("share", "windows")).alias("best"))
+        .select("id", "item", "best.share", "best.windows")
     )
 
 

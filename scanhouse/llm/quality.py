@@ -20,9 +20,8 @@ from scanhouse.llm.frames import keyed_rows, read_table
 from scanhouse.llm.words import pieces, word_hashes
 
 PASSAGE_WORDS = 100
-#: Labelled documents to learn from, and how many of their passages, at most.
+#: Labelled documents to learn from, at most. All of their passages are learnt from.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_PASSAGES = 60
 #: A document is kept from this score on.
 KEEP_FROM = 0.3
 #: Byte classes whose shares describe a passage.
@@ -143,8 +142,8 @@ def train(
 ) -> AttentionModel | None:
     """Learn from up to ``documents`` labelled rows that are not held out, chosen by a hash of the id.
 
-    Of a long document, evenly spaced passages up to TRAINING_PASSAGES are learnt
-    from. Without rows of both labels there is nothing to learn, and no model.
+    Every passage of these rows is learnt from. Without rows of both labels there is
+    nothing to learn, and no model.
     """
     chosen = (
         labels.filter(F.col(label_col).isin(0, 1) & ~held_out(id_col) & F.col(id_col).isNotNull())
@@ -154,10 +153,7 @@ def train(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                x = np.concatenate(list(passages_of(text.as_py())))
-                rows.append(x[np.unique(np.linspace(0, len(x) - 1, TRAINING_PASSAGES).astype(int))].tobytes())
+            rows = [np.concatenate(list(passages_of(text.as_py()))).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "passages"])
 
     rows = (
@@ -188,7 +184,11 @@ def score(df: DataFrame, model: AttentionModel | None, id_col: str = "doc_id", t
 def good_documents(
     df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_from: float = KEEP_FROM
 ) -> DataFrame:
-    """The rows of ``df`` that a model trained on ``labels`` scores ``keep_from`` or more, each by its own text."""
+    """The rows of ``df`` that a model trained on ``labels`` scores ``keep_from`` or more, each by its own text.
+
+    NULL and empty texts are scored as one empty passage. Without labels all rows stay,
+    and an empty table stays empty.
+    """
     rows = keyed_rows(df)
     texts = rows.select("key", F.col("row")[text_col].alias("text"))
     scores = score(texts, train(df, labels, id_col, text_col), "key")

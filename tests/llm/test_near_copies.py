@@ -86,6 +86,16 @@ def test_question_with_new_parameters_is_found(spark):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_copies_in_other_cases_and_with_new_names_at_the_start_are_found(spark):
+    item = "Tom buys 12 red apples. Tom gives 4 apples to Anna. Tom eats 2 apples. How many apples does Tom have?"
+    other = item.replace("Tom", "Max").replace("Anna", "Nina").replace("12", "15").replace(" 4 ", " 6 ")
+    docs = spark.createDataFrame([
+        (1, f"So. {item.lower()}", None), (2, item.upper(), None), (3, f"And so on. {other}", None),
+        (4, "Max buys 12 red cars. The man gives 4 apples to a friend. How many are there?", None)], DOCS)
+    items = spark.createDataFrame([(7, item), (8, QUESTION)], "item_id int, text string")
+    assert {(r.id, r.item) for r in decontamination.benchmark_matches(docs, items).collect()} == {(1, 7), (2, 7), (3, 7)}
+
+
 def test_slots_must_agree(spark):
     items = spark.createDataFrame([(1, " ".join(f"on day 5 we saw w{i}" for i in range(12)))], "item_id int, text string")
     same = " ".join(f"on day 8 we saw w{i}" for i in range(12))
