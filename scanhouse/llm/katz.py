@@ -108,7 +108,7 @@ class KatzModel:
             if k == 1:
                 shares.select("word", "p", F.col("count").alias("word_count")).write.parquet(f"{self.folder}/ngrams/order=1")
                 continue
-            lower = self.table("ngrams", k - 1).withColumnRenamed("p", "lower_p")
+            lower = self.table("ngrams", k - 1).drop("lower_p").withColumnRenamed("p", "lower_p")
             keys = ["word"] if k == 2 else ["word", f"h{k - 1}"]
             lower = lower if k == 2 else lower.withColumnRenamed("context", f"h{k - 1}")
             path = f"{self.folder}/ngrams/order={k}"

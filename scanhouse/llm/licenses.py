@@ -38,8 +38,10 @@ TEMPLATES = (
       for name, what, kind, version in (
           ("GPL", "program", "", "2.0"), ("GPL", "program", "", "3.0"), ("LGPL", "library", "Library ", "2.0"),
           ("LGPL", "library", "Lesser ", "2.1"), ("LGPL", "library", "Lesser ", "3.0"), ("AGPL", "program", "Affero ", "3.0"))],
+    ("GPL-1.0", "Licensed under the GNU General Public License, version 1."),
     ("GPL-2.0", "Licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -54,8 +56,6 @@ TEMPLATES = (
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
 )
 MIN_SIMILARITY = 0.8
-#: Full texts of up to this many words are also looked for within longer texts.
-SHORT_TEXT = 300
 SPDX_NAME = rb"\(*[A-Za-z0-9](?:[A-Za-z0-9.:+-]*[A-Za-z0-9+])?\)*"
 SPDX_TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*(%b(?: +(?:AND|OR|WITH) +%b)*)" % (SPDX_NAME, SPDX_NAME))
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([-._].*)?$"
@@ -69,12 +69,23 @@ def full_texts() -> list[tuple[str, str]]:
     return list(texts.items())
 
 
-def tagged(text: bytes | None) -> str | None:
-    """The licence expression of the first SPDX tag in a text."""
-    tag = SPDX_TAG.search(text or b"")
+def named_on_a_line(names: Sequence[str]) -> re.Pattern:
+    """A line that says no more than ``License:`` and one of these names."""
+    return re.compile(rb"(?m)^[^A-Za-z\n]*(?i:licen[sc]e):[ \t]*(%b)[^A-Za-z0-9\n]*$" % b"|".join(re.escape(n.encode()) for n in names))
+
+
+def tagged(text: bytes | None, line: re.Pattern) -> str | None:
+    """The licence expression of the first SPDX tag in a text, or else of its first ``line`` that names a licence."""
+    tag = SPDX_TAG.search(text or b"") or line.search(text or b"")
     return tag and tag[1].decode()
 
 
+def version_words(name: str) -> np.ndarray:
+    """Hashes of the ways to write the version of a licence, such as 3 and 3.0."""
+    version = re.search(r"-(\d[\d.]*)$", name)
+    return word_hashes(f"{version[1]} {version[1].removesuffix('.0')} v{version[1]}".encode(), SKIPPED)[0] if version else np.zeros(0, np.uint64)
+
+
 def _text_words(text: bytes | None, overlap: int) -> Iterator[np.ndarray]:
     """Word hashes of a text, piece by piece; each piece begins with the last words of the one before."""
     before = np.zeros(0, np.uint64)
@@ -115,22 +126,35 @@ def inverse_frequencies(df: DataFrame, text_col: str, vocabulary: np.ndarray) ->
     return np.append(weights, weights.mean())
 
 
-def best_window(places: np.ndarray, template: np.ndarray, weights: np.ndarray, at_least: float) -> float:
+def best_window(
+    places: np.ndarray, template: np.ndarray, weights: np.ndarray, at_least: float, version: Sequence[int] = ()
+) -> float:
     """Highest cosine of a template with any window of as many words, or 0 if none reaches ``at_least``.
 
     ``template`` counts the template's words by place. A window's length is at least
     that of distinct words alone, which rules out nearly all windows by running sums.
+    The length of the others is carried on from each window to the next. A window must
+    hold one of the words of ``version``, if there are any.
     """
     width, squares = min(int(template.sum()), len(places)), weights**2
-    dots, lengths = (
-        np.diff(np.stack([s[: len(s) - width], s[width:]]), axis=0)[0]
-        for s in (np.concatenate([[0], np.cumsum(by_place[places])]) for by_place in (template * squares, squares))
-    )
+    within = lambda by_place: (s := np.concatenate([[0], np.cumsum(by_place[places])]))[width:] - s[: len(s) - width]
+    dots, lengths = within(template * squares), within(squares)
     norm = np.sqrt((template**2 * squares).sum())
-    best = 0.0
-    for i in np.flatnonzero(dots >= (at_least - 1e-9) * norm * np.sqrt(lengths)):
-        found, n = np.unique(places[i : i + width], return_counts=True)
-        best = max(best, dots[i] / (norm * np.sqrt((n**2 * squares[found]).sum())))
+    likely = dots >= (at_least - 1e-9) * norm * np.sqrt(lengths)
+    if len(version):
+        likely &= within(np.isin(np.arange(len(weights)), version).astype(np.int64)) > 0
+    best, at, length, counts = 0.0, -2, 0.0, np.zeros(0)
+    for i in np.flatnonzero(likely).tolist():
+        if i == at + 1:
+            out, new = places[at], places[at + width]
+            length -= (2 * counts[out] - 1) * squares[out]
+            counts[out] -= 1
+            length += (2 * counts[new] + 1) * squares[new]
+            counts[new] += 1
+        else:
+            counts = np.bincount(places[i : i + width], minlength=len(weights))
+            length = (counts**2 * squares).sum()
+        at, best = i, max(best, dots[i] / (norm * np.sqrt(length)))
     return min(best, 1.0) if best >= at_least - 1e-9 else 0.0
 
 
@@ -138,8 +162,10 @@ def notices(
     df: DataFrame, id_col: str, path_col: str, text_col: str,
     templates: Sequence[tuple[str, str]] = TEMPLATES, min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """(id, path, license, similarity): what an SPDX tag says, else the full text most like the
-    whole text, else the licence whose template is most like some window of it.
+    """(id, path, license, similarity): what an SPDX tag or a line ``License: <name>`` says, else the full
+    text most like the whole text, else the licence whose notice or full text is most like some window of it.
+
+    A notice that names a version only matches where that version is named.
 
     Whole texts are compared by the square roots of their word counts, so that frequent
     words don't outweigh the others. Ties go to the template listed first; texts
@@ -147,10 +173,12 @@ def notices(
     """
     full = [(name, word_hashes(text.encode(), SKIPPED)[0]) for name, text in full_texts()]
     sought = [(name, word_hashes(text.encode(), SKIPPED)[0]) for name, text in templates]
-    sought += [(name, words) for name, words in full if len(words) <= SHORT_TEXT]
+    sought += full
+    line = named_on_a_line(sorted({name for name, _ in sought}, key=len, reverse=True))
     vocabulary = np.unique(np.concatenate([words for _, words in sought + full]))
     count = lambda words: np.bincount(_places(words, vocabulary), minlength=len(vocabulary) + 1)
     counts = [count(words) for _, words in sought]
+    versions = [np.unique(_places(words[np.isin(words, version_words(name))], vocabulary)) for name, words in sought]
     weights = inverse_frequencies(df, text_col, vocabulary)
     names, overlap = [name for name, _ in sought], max(len(words) for _, words in sought) - 1
     parts = (np.array(counts) * weights) ** 2
@@ -172,7 +200,7 @@ def notices(
         for batch in batches:
             licenses, similarities = [], []
             for text in batch.column(2):
-                name, similarity = (tag, 1.0) if (tag := tagged(text.as_py())) else whole(text.as_py())
+                name, similarity = (tag, 1.0) if (tag := tagged(text.as_py(), line)) else whole(text.as_py())
                 if name:
                     licenses.append(name)
                     similarities.append(similarity)
@@ -184,7 +212,7 @@ def notices(
                     held[places] = True
                     # No window is more like a template than the template's own words that the text holds.
                     for t in np.flatnonzero(np.sqrt(parts @ held) >= min_similarity - 1e-9):
-                        best[t] = max(best[t], best_window(places, counts[t], weights, min_similarity))
+                        best[t] = max(best[t], best_window(places, counts[t], weights, min_similarity, versions[t]))
                 # Rounded, so that windows that are equal but for their place tie.
                 top = int(np.argmax(best.round(9)))
                 licenses.append(names[top] if best[top] else None)

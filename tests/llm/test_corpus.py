@@ -147,3 +147,47 @@ def test_katz_probabilities_sum_to_one(spark, tmp_path):
     for i, r in scored.items():
         said = [*(texts[i] if i < 80 else "").split(), None]
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (tokens + len(counts) + 1)) for w in said))
+
+
+def plain_scores(texts: list[str], trained: set[int], order: int) -> list[float]:
+    """Katz scores of texts by recursion over counts held in dictionaries."""
+    ngrams = lambda text: [[None] * (order - 1) + text.split() + ["</s>"], order - 1]
+    counts = [defaultdict(Counter) for _ in range(order)]
+    for i in trained:
+        words, start = ngrams(texts[i])
+        for at in range(start, len(words)):
+            for k in range(order):
+                counts[k][tuple(words[at - k:at])][words[at]] += 1
+    shares = []
+    for table in counts:
+        keep = katz.discounts(Counter(n for words in table.values() for n in words.values()))
+        kept = {c: {w: n * (keep[n - 1] if n <= len(keep) else 1) for w, n in words.items()} for c, words in table.items()}
+        total = {c: sum(words.values()) + (sum(kept[c].values()) >= sum(words.values())) for c, words in table.items()}
+        shares.append({c: {w: n / total[c] for w, n in words.items()} for c, words in kept.items()})
+
+    def p(context: tuple, word: str) -> float:
+        seen = shares[len(context)].get(context, {})
+        if word in seen:
+            return seen[word]
+        if not context:
+            return 1 - sum(seen.values())
+        free = (1 - sum(seen.values())) / (1 - sum(shares[len(context) - 1][context[1:]][w] for w in seen)) if seen else 1
+        return free * p(context[1:], word)
+
+    scores = []
+    for text in texts:
+        words, start = ngrams(text)
+        scores.append(sum(math.log10(p(tuple(words[at - order + 1:at]), words[at])) for at in range(start, len(words))))
+    return scores
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_katz_scores_match_recursion(spark, tmp_path, order):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("aabbbcdefghijk") for _ in range(rng.randrange(0, 25))) for _ in range(90)]
+    texts += [texts[3]] * 3 + ["z a b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = {r.id: r for r in katz.score_texts(docs, str(tmp_path), order=order).collect()}
+    wanted = plain_scores(texts, {i for i, r in scored.items() if not r.held_out}, order)
+    assert [scored[i].score for i in range(len(texts))] == pytest.approx(wanted)
+    assert katz.score_texts(docs.limit(0), f"{tmp_path}/none", order=order).count() == 0

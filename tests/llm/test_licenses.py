@@ -68,6 +68,12 @@ def test_full_texts_headers_and_tags(spark):
         "a.py": ("GPL-3.0", header + code), "b.py": ("GPL-2.0", header.replace("version 3", "version 2") + code),
         "c.py": ("GPL-2.0-only OR MIT", "/* SPDX-License-Identifier: GPL-2.0-only OR MIT */\n" + code), "d.py": (None, code),
     }
+    files |= {f"within/{name}.txt": (name, f"{text}\n{' '.join(f'word{i}' for i in range(3 * len(text.split())))}") for name, text in full.items()}
+    files |= {
+        "e.py": ("GPL-1.0", "Licensed under the GNU General Public License, version 1.\n" + code),
+        "f.py": (None, "Licensed under the GNU Lesser General Public License, version 2.\n" + code),
+        "g.py": ("MIT", "# License: MIT\n" + code), "h.py": (None, "# License: MITRE\n" + code),
+    }
     rows = [(i, path, text) for i, (path, (_, text)) in enumerate(files.items())]
     found = licenses.notices(spark.createDataFrame(rows, "doc_id long, path string, text string"), "doc_id", "path", "text").collect()
     assert {r.path: r.license for r in found} == {path: name for path, (name, _) in files.items()}
