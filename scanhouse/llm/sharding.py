@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scanhouse.llm.frames import read_table
 from scanhouse.session import checkpoint
 
-#: Groups of ids within which rows are numbered; their sizes are a table of this many rows.
+#: Groups of rows, by id and text, within which rows are numbered; their sizes are a table of this many rows.
 BUCKETS = 16_384
 ROUNDS = 6
 #: Longest walk back into range. The domain exceeds the row count by less than its
@@ -58,12 +58,12 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard`` (0 .. shards-1) and ``slot`` (gapless from 0 in each shard).
 
-    Global row numbers follow the order (hash bucket of the id, id, text hash), so
+    Global row numbers follow the order (hash bucket of id and text, id, text hash), so
     they don't depend on files or partitions. NULL ids and texts are numbered like
     any value; equal rows take neighbouring numbers, in any order. Columns of ``df``
-    named ``shard`` or ``slot`` are replaced. An empty table stays empty.
+    named ``shard`` or ``slot``, in any case, are replaced. An empty table stays empty.
     """
-    bucket = F.pmod(F.xxhash64(F.col(id_col)), F.lit(BUCKETS))
+    bucket = F.pmod(F.xxhash64(id_col, text_col), F.lit(BUCKETS))
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = checkpoint(df.groupBy(bucket.alias("bucket")).count())
     rows = sizes.agg(F.sum("count")).first()[0] or 0
@@ -76,7 +76,7 @@ def assign_shards(
         .join(F.broadcast(offsets), "bucket")  # at most BUCKETS rows
         .select("row", permuted(F.col("offset") + F.col("nth"), rows, seed).alias("place"))
     )
-    kept = [F.col("row")[c].alias(c) for c in df.columns if c not in ("shard", "slot")]
+    kept = [F.col("row")[c].alias(c) for c in df.columns if c.lower() not in ("shard", "slot")]
     return placed.select(
         *kept,
         F.pmod("place", F.lit(shards)).cast("int").alias("shard"),

@@ -35,6 +35,7 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
     assert sharding.assign_shards(docs.limit(0), 7).count() == 0
+    assert sharding.assign_shards(docs.withColumnRenamed("shard", "Shard"), 7).columns == ["doc_id", "text", "source", "copies", "shard", "slot"]
     again = sharding.assign_shards(docs.repartition(5), 7)
     assert again.exceptAll(sharding.assign_shards(docs, 7)).isEmpty()
 
