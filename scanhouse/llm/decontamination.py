@@ -32,7 +32,10 @@ UNITS = (
     " minutes h hour hours day days week weeks month months year years dollar dollars euro euros cent cents usd eur percent"
     " degree degrees celsius fahrenheit watt watts volt volts amp amps hz khz mhz ghz mph kmh joule joules newton newtons".split()
 )
-UNIT_HASHES = word_hashes(" ".join(UNITS).encode())[0]
+UNIT_HASHES = np.sort(word_hashes(" ".join(UNITS).encode())[0])
+#: Bytes after which a sentence begins.
+STOPS = np.zeros(256, bool)
+STOPS[list(b".!?:")] = True
 NUMBER_SLOT, UNIT_SLOT, NAME_SLOT = word_hashes(b"<number> <unit> <name>")[0]
 
 
@@ -59,6 +62,13 @@ def is_capital(data: np.ndarray) -> np.ndarray:
     return (data >= 65) & (data <= 90)
 
 
+def among(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which keys are in a sorted array."""
+    if not len(known):
+        return np.zeros(len(keys), bool)
+    return known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
+
+
 def template(text: bytes, small: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The words of a text and its template by hash, which of them fill a slot, and where they begin and end.
 
@@ -74,13 +84,13 @@ def template(text: bytes, small: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     capital = is_capital(data)
     capitals = np.cumsum(capital)
     name = capital[begin] & (capitals[end - 1] == capitals[begin]) & (end - begin > 1)
-    opens = np.append(True, np.isin(data[end[:-1]], list(b".!?:")))
+    opens = np.append(True, STOPS[data[end[:-1]]])
     first = np.flatnonzero(name & opens)
-    name[first] = ~np.isin(words[first], small)
+    name[first] = ~among(words[first], small)
     number = (data[begin] >= 48) & (data[begin] <= 57)
     unit = np.zeros(len(words), bool)
     after = np.flatnonzero(number[:-1]) + 1
-    unit[after] = np.isin(words[after], UNIT_HASHES)
+    unit[after] = among(words[after], UNIT_HASHES)
     words[name], words[number], words[unit] = NAME_SLOT, NUMBER_SLOT, UNIT_SLOT
     return plain, words, name | number | unit, begin, end
 
@@ -115,8 +125,7 @@ def template_windows(
                     count = len(keys) // 2
                     hits = np.arange(len(keys))
                     if looked_for is not None:
-                        near = np.minimum(np.searchsorted(looked_for, keys), len(looked_for) - 1)
-                        hits = np.flatnonzero(looked_for[near] == keys)
+                        hits = np.flatnonzero(among(keys, looked_for))
                     for hit in hits.tolist():
                         i = hit % count
                         ids.append(row)
