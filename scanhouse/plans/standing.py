@@ -21,7 +21,7 @@ from scanhouse import schemas
 from scanhouse.functions.ids import object_id_to_uuid
 from scanhouse.plans import loads as L
 from scanhouse.plans.maintenance import normalize_requests
-from scanhouse.plans.warehouse import PARSERS, QUARANTINE_DDL
+from scanhouse.plans.warehouse import PARSERS
 from scanhouse.sources import exports as X
 from scanhouse.sources.standing import Snapshot, StandingWarehouse
 
