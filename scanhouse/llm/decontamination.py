@@ -218,9 +218,9 @@ def benchmark_matches(
     )
 
 
-def without_benchmark(df: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``df`` that hold no benchmark passage, each judged by its own text."""
-    rows = keyed_rows(df)
+def without_benchmark(df: DataFrame, benchmark: DataFrame, text_col: str = "text", key: Column | None = None, **options) -> DataFrame:
+    """The rows of ``df`` that hold no benchmark passage, each judged by its own text. ``key`` is as in ``keyed_rows``."""
+    rows = keyed_rows(df, key)
     texts = rows.select("key", F.col("row")[text_col].alias("text"))
     matches = checkpoint(benchmark_matches(texts, benchmark, "key", "text", **options).select(F.col("id").alias("key")).distinct())
     return rows.join(matches, "key", "left_anti").select("row.*")

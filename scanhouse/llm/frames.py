@@ -17,12 +17,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def keyed_rows(df: DataFrame) -> DataFrame:
+def place_in_file(df: DataFrame) -> Column:
+    """Key of every row of a table just read from Parquet files: a hash of the file's path, and the row's number in it."""
+    file = df.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(file["file_path"]).alias("file"), file["row_index"].alias("row"))
+
+
+def keyed_rows(df: DataFrame, key: Column | None = None) -> DataFrame:
     """(key, row) of every row of ``df``, with a key of its own even if ids are NULL or shared.
 
-    The rows are written to the session's shared folder, so that they have the same
-    keys whenever they are read.
+    ``key`` must tell all rows apart and stay the same whenever ``df`` is read, as
+    ``place_in_file`` does. Without it, the rows are written to the session's shared
+    folder with new keys.
     """
+    if key is not None:
+        return df.select(key.alias("key"), F.struct("*").alias("row"))
     path = f"{work_dir(df.sparkSession)}/rows/{uuid.uuid4()}"
     df.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
     return df.sparkSession.read.parquet(path)

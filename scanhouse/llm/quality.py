@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanhouse.llm.frames import keyed_rows, read_table
@@ -182,14 +182,15 @@ def score(df: DataFrame, model: AttentionModel | None, id_col: str = "doc_id", t
 
 
 def good_documents(
-    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_from: float = KEEP_FROM
+    df: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep_from: float = KEEP_FROM,
+    key: Column | None = None,
 ) -> DataFrame:
     """The rows of ``df`` that a model trained on ``labels`` scores ``keep_from`` or more, each by its own text.
 
     NULL and empty texts are scored as one empty passage. Without labels all rows stay,
-    and an empty table stays empty.
+    and an empty table stays empty. ``key`` is as in ``keyed_rows``.
     """
-    rows = keyed_rows(df)
+    rows = keyed_rows(df, key)
     texts = rows.select("key", F.col("row")[text_col].alias("text"))
     scores = score(texts, train(df, labels, id_col, text_col), "key")
     bad = scores.filter(F.col("score") < keep_from).select(F.col("id").alias("key"))

@@ -16,7 +16,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -212,12 +212,14 @@ def near_duplicate_groups(
     return found.join(groups, "fingerprint").select("id", "fingerprint", "component_id")
 
 
-def without_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def without_near_copies(
+    df: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: Column | None = None, **options
+) -> DataFrame:
     """One row of each group of near copies: that with the smallest id, NULL last.
 
-    Of rows that share the smallest id, one stays.
+    Of rows that share the smallest id, one stays. ``key`` is as in ``keyed_rows``.
     """
-    rows = keyed_rows(df)
+    rows = keyed_rows(df, key)
     rank = F.struct(F.col("row")[id_col].isNull().alias("last"), F.col("row")[id_col].alias("id"), "key")
     groups = near_duplicate_groups(rows.select(rank.alias("id"), F.col("row")[text_col].alias("text")), "id", "text", **options)
     copies = groups.filter(F.col("id.key") != F.col("component_id.key")).select("id.key")

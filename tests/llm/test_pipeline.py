@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 import corpus_pipeline
+from scanhouse.llm.frames import keyed_rows, place_in_file
 
 QUESTION = "Tom Baker buys 12 apples for 3 dollars and gives Anna 4 of them. How many apples does Tom have left now?"
 
@@ -40,3 +41,16 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sum(t in kept for t in good) > len(good) / 2  # mixing drops some
     slots = [(r.shard, r.slot) for r in found]
     assert len(set(slots)) == len(slots) and max(s for s, _ in slots) < corpus_pipeline.SHARDS
+
+
+def test_rows_keep_their_keys_by_place(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    same = spark.range(0, 60, 1, 4).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'same' AS text", "id AS _metadata")
+    same.write.parquet(path)
+    keys = []
+    for split in ("128m", "300b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        df = spark.read.parquet(path)
+        keys.append({(tuple(r.key), r.row["_metadata"]) for r in keyed_rows(df, place_in_file(df)).collect()})
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert keys[0] == keys[1] and len({key for key, _ in keys[0]}) == 60
