@@ -1,7 +1,8 @@
 """Prepare a folder's documents for training: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage is written as a Parquet table in the session's shared folder and read
-again by the next, so a lost executor costs the stage at hand and no more.
+again by the next, so a lost executor costs the stage at hand and no more. Stages
+tell rows apart by their place in these files, so ``docs`` must be read from Parquet.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from scanhouse.llm.decontamination import without_benchmark
-from scanhouse.llm.frames import read_table
+from scanhouse.llm.frames import place_in_file, read_table
 from scanhouse.llm.mixing import mix
 from scanhouse.llm.quality import good_documents
 from scanhouse.llm.sharding import assign_shards
@@ -23,17 +24,17 @@ SHARDS = 40
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    return good_documents(docs, read_table(spark, sf_dir, "labels"))
+    return good_documents(docs, read_table(spark, sf_dir, "labels"), key=place_in_file(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return without_near_copies(docs)
+    return without_near_copies(docs, key=place_in_file(docs))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"))
+    return without_benchmark(docs, read_table(spark, sf_dir, "benchmark"), key=place_in_file(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
