@@ -1,6 +1,6 @@
 """First-wins deduplication in export order.
 
-Both operators pick rows by aggregating narrow (key, order) pairs and joining the
+The operators pick rows by aggregating narrow (key, order) pairs and joining the
 winners back on the order column, which is unique per line. Aggregation combines
 map-side, so a key that holds a third of all rows costs one partial row per task,
 and the join back is on a unique column, so it cannot skew. Windows partitioned by
@@ -9,11 +9,18 @@ the key would instead pull every row of a hot key into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanhouse.operators.components import connected_components
 from scanhouse.session import checkpoint
 
+#: Rows that one task may walk in order; it holds their keys in memory.
+WALK_ROWS = 1_000_000
+
 
 def first_per_key(df: DataFrame, key: str, order: str = "line_no") -> DataFrame:
     """Keep the first row (smallest ``order``) per value of ``key``.
@@ -41,7 +48,9 @@ def earliest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFr
     return df.join(firsts.withColumn("_first", F.lit(True)), order, "left").filter("_first").drop("_first")
 
 
-def first_per_either_key(df: DataFrame, key_a: str, key_b: str, order: str = "line_no") -> DataFrame:
+def first_per_either_key(
+    df: DataFrame, key_a: str, key_b: str, order: str = "line_no", walk_rows: int = WALK_ROWS
+) -> DataFrame:
     """Keep a row only if no earlier *kept* row shares its ``key_a`` or its ``key_b``.
 
     This is the one-pass rule "walk rows in order; keep a row unless a kept row
@@ -49,27 +58,58 @@ def first_per_either_key(df: DataFrame, key_a: str, key_b: str, order: str = "li
     successive single-key dedups give a different, wrong answer. Keys compare
     null-safely: a NULL equals another NULL.
 
-    Each round keeps every remaining row that is the earliest remaining row for
-    both of its keys (all earlier rows sharing a key with it are then decided and
-    dropped, so the rule keeps it), and removes every remaining row that shares a
-    key with a row just kept (it is later, so the rule drops it). The earliest
-    remaining row always qualifies, so each round decides at least one row and
-    the loop ends; independent rows are all decided in the first round, and a
-    chain of n overlapping rows takes about n/2 rounds. Each round is checkpointed
-    so the plan does not grow with the number of rounds.
+    A round keeps every open row that is the earliest open row for both of its keys,
+    and drops every open row that shares a key with a row just kept. That decides
+    all independent rows and all repeats at once, however many rows share a key.
+    What stays open are chains of rows that each wait for the one before. They are
+    walked in order: together if they are at most ``walk_rows``, else each group of
+    rows that share keys by itself, in a task of its own. Groups of more rows than
+    that go through further rounds, so no task ever holds more.
     """
-    remaining = checkpoint(df.select(order, key_a, key_b))
-    kept_parts: list[DataFrame] = []
-    while not remaining.isEmpty():
-        status = checkpoint(_decide_round(remaining, key_a, key_b, order))
-        kept_parts.append(status.filter(F.col("_status") == "kept").select(order))
-        remaining = status.filter(F.col("_status") == "open").select(order, key_a, key_b)
-    if not kept_parts:
-        return df.limit(0)
-    kept = kept_parts[0]
-    for part in kept_parts[1:]:
-        kept = kept.unionByName(part)
-    return df.join(kept, order, "left_semi")
+    open_rows = checkpoint(df.select(order, key_a, key_b))
+    left = open_rows.count()
+    kept = [open_rows.select(order).limit(0)]
+    while left:
+        status = checkpoint(_decide_round(open_rows, key_a, key_b, order))
+        kept.append(status.filter("_status = 'kept'").select(order))
+        open_rows, before = status.filter("_status = 'open'").select(order, key_a, key_b), left
+        left = open_rows.count()
+        if 0 < left <= walk_rows:
+            kept.append(_walked(open_rows.withColumn("_group", F.lit("")), key_a, key_b, order))
+            break
+        if left > before / 2:  # rounds have become slow
+            grouped = checkpoint(_with_group(open_rows, key_a, key_b))
+            large = grouped.groupBy("_group").count().filter(F.col("count") > walk_rows).select("_group")
+            kept.append(_walked(grouped.join(large, "_group", "left_anti"), key_a, key_b, order))
+            open_rows = checkpoint(grouped.join(large, "_group", "left_semi").drop("_group"))
+            left = open_rows.count()
+    return df.join(reduce(DataFrame.unionByName, kept), order, "left_semi")
+
+
+def _with_group(rows: DataFrame, key_a: str, key_b: str) -> DataFrame:
+    """Add ``_group``, equal for all rows that are linked through shared keys."""
+    def node(side: str, key: str) -> Column:
+        return F.concat(F.lit(side), F.coalesce(F.concat(F.lit("="), F.col(key).cast("string")), F.lit("")))
+
+    linked = rows.withColumns({"_a": node("a", key_a), "_b": node("b", key_b)})
+    roots = connected_components(linked.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    return linked.join(roots.select(F.col("node").alias("_a"), F.col("root").alias("_group")), "_a").drop("_a", "_b")
+
+
+def _walked(rows: DataFrame, key_a: str, key_b: str, order: str) -> DataFrame:
+    """The ``order`` of the rows that the one-pass rule keeps in each ``_group``."""
+    def walk(group: pa.Table) -> pa.Table:
+        group = group.sort_by("_nth")
+        held_a, held_b, keep = set(), set(), []
+        for a, b in zip(group[key_a].to_pylist(), group[key_b].to_pylist()):
+            keep.append(a not in held_a and b not in held_b)
+            if keep[-1]:
+                held_a.add(a)
+                held_b.add(b)
+        return group.filter(pa.array(keep, pa.bool_())).select([order])
+
+    numbered = rows.withColumn("_nth", F.row_number().over(Window.partitionBy("_group").orderBy(order)))
+    return numbered.groupBy("_group").applyInArrow(walk, rows.select(order).schema)
 
 
 def _decide_round(remaining: DataFrame, key_a: str, key_b: str, order: str) -> DataFrame:

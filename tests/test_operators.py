@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scanhouse.functions import json_text as J
 from scanhouse.functions import values as V
 from scanhouse.functions.ids import object_id_to_uuid, stable_uuid
+from scanhouse.operators import dedup
 from scanhouse.operators.dedup import first_per_either_key, first_per_key
 from scanhouse.sources import exports as X
 
@@ -45,6 +46,32 @@ def test_two_key_matches_one_pass_on_random_rows(spark):
         assert got == one_pass(rows), trial
 
 
+def test_two_key_chains_need_few_rounds(spark, monkeypatch):
+    chain = [(i, f"a{i // 2}", f"b{(i + 1) // 2}") for i in range(1000)]  # each row shares a key with the next
+    rnd = random.Random(3)
+    hot = [(1000 + i, f"c{i}", "hot") for i in range(500)]
+    loose = [(2000 + i, f"d{rnd.randrange(90)}", rnd.choice([None, *(f"e{k}" for k in range(90))])) for i in range(300)]
+    rows = [*chain, *hot, *loose]
+    df = spark.createDataFrame(rows, "line_no long, oid string, barcode string").repartition(3)
+    rounds = []
+    decide = dedup._decide_round
+    monkeypatch.setattr(dedup, "_decide_round", lambda *a: rounds.append(1) or decide(*a))
+    want = one_pass(rows)
+    assert sorted(r.line_no for r in first_per_either_key(df, "oid", "barcode").collect()) == want
+    assert len(rounds) == 1
+    # Too many rows for one walk: the chain is a group of its own, and is walked as such.
+    by_group = first_per_either_key(df, "oid", "barcode", walk_rows=998)
+    assert sorted(r.line_no for r in by_group.collect()) == want
+    assert len(rounds) <= 5
+
+
+def test_two_key_groups_beyond_one_task_take_rounds(spark):
+    rows = [(i, f"a{i // 2}", f"b{(i + 1) // 2}") for i in range(6)] + [(20, None, "x"), (21, None, "y"), (22, "z", "y")]
+    df = spark.createDataFrame(rows, "line_no long, oid string, barcode string")
+    assert sorted(r.line_no for r in first_per_either_key(df, "oid", "barcode", walk_rows=3).collect()) == one_pass(rows)
+    assert first_per_either_key(df.limit(0), "oid", "barcode").isEmpty()
+
+
 def test_first_per_key_keeps_null_keys(spark):
     rows = [(3, "a"), (1, "a"), (2, None), (4, None), (5, "b")]
     df = spark.createDataFrame(rows, "line_no long, k string")
