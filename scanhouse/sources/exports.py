@@ -10,6 +10,7 @@ no shuffle, so it scales with the number of input partitions.
 from __future__ import annotations
 
 import re
+import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scanhouse.functions import json_text as J
+from scanhouse.session import checkpoint, work_dir
 
 EXPORTS = ("users", "brands", "receipts")
 
@@ -60,34 +62,43 @@ def read_export_lines(spark: SparkSession, source_dir: str, export: str) -> Data
 #: The part of a file's address before its path; a host stays.
 SCHEME = "^[a-zA-Z0-9]+:/+"
 
-#: Line numbers that each raw file has to itself: more than the bytes of any one file.
+#: Line numbers that each raw file has to itself: more than the lines of any one file.
 LINES_PER_FILE = 2**40
 
+#: The line counts of up to so many input splits are broadcast, about 100 MB.
+BROADCAST_SPLITS = 500_000
+
 
 def read_ndjson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw NDJSON export files in or below ``path`` as export lines, numbered in file and line order.
 
-    ``line_no`` is ``file_rank * LINES_PER_FILE + block_start + row_in_block``: byte offsets
-    grow faster than row counts, so the number increases along each file and across
-    files in byte order of their names without a global sort. Rows are numbered within
-    one input split, a bounded group, and files by the listing that plans the scan.
+    ``line_no`` is ``file_rank * LINES_PER_FILE`` plus the line's position in its file, from 0;
+    files rank in byte order of their names. A file may be read in several splits, and how it
+    is split may change from one read to the next. So the lines are written once, with their
+    order within the split, and a small table of the splits' line counts numbers them.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(path)
     files = sorted({unquote(f) for f in text.inputFiles()}, key=str.encode)
-    ranks = spark.createDataFrame([(without_scheme(f), i) for i, f in enumerate(files)], "file_name string, _file_rank bigint")
-    raw = text.select(
+    ranks = spark.createDataFrame([(without_scheme(f), i) for i, f in enumerate(files)], "file_name string, rank bigint")
+    folder = f"{work_dir(spark)}/scanhouse/lines/{uuid.uuid4()}"
+    text.select(
         F.col("value").alias("line"),
         F.regexp_replace(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), SCHEME, "/").alias("file_name"),
         F.col("_metadata.file_modification_time").cast("timestamp").alias("landed_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    in_split = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("_mono")) - 1
-    return (
-        raw.join(ranks, "file_name", "left")
-        .withColumn("line_no", F.col("_file_rank") * F.lit(LINES_PER_FILE) + F.col("_block") + in_split)
-        .select(*LINE_COLUMNS)
-    )
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"),
+    ).write.parquet(folder)
+    lines = spark.read.parquet(folder)
+
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = checkpoint(
+        lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.min("row").alias("first"))
+        .withColumn("before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .join(ranks, "file_name")
+        .select("file_name", "split", (F.col("rank") * LINES_PER_FILE + F.col("before") - F.col("first")).alias("shift")))
+    if splits.count() <= BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    return lines.join(splits, ["file_name", "split"]).withColumn("line_no", F.col("row") + F.col("shift")).select(*LINE_COLUMNS)
 
 
 def without_scheme(uri: str) -> str:

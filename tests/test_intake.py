@@ -48,11 +48,12 @@ def test_files_in_several_splits_load_like_tables(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
     try:
         assert spark.read.text(str(files / "users/1")).rdd.getNumPartitions() > 2
-        numbered = [r.line for r in X.read_ndjson_lines(spark, str(files / "users")).orderBy("line_no").collect()]
+        numbered = X.read_ndjson_lines(spark, str(files / "users")).orderBy("line_no").collect()
         found = {(r.export, r.file_name): r for r in jobs.load_export_files(spark, str(files)).collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert numbered == users
+    assert [r.line for r in numbered] == users
+    assert [divmod(r.line_no, X.LINES_PER_FILE) for r in numbered] == [divmod(n, 50) for n in range(90)]
     assert set(found) == {(e, f"{e}/1/b c.json") for e in X.EXPORTS} | {(e, f"{e}/2/a+%.json") for e in ("users", "receipts")}
     stored = {r.table_name: r.stored_rows for r in jobs.load_warehouse(spark, str(tables)).collect()}
     for export, lines in (("users", users), ("brands", brands), ("receipts", receipts)):
