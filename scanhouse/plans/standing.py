@@ -14,8 +14,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scanhouse import schemas
 from scanhouse.functions.ids import object_id_to_uuid
@@ -44,6 +45,16 @@ def union(*parts: DataFrame) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def receipt_headers(parsed: DataFrame) -> DataFrame:
+    """What decides about receipts: their lines without items, and the warehouse key of their user."""
+    return parsed.select(*L.RECEIPT_HEADER, object_id_to_uuid(F.col("user_oid")).alias("user_id"))
+
+
+def waiting_receipts_schema(spark: SparkSession) -> StructType:
+    none = spark.createDataFrame([], "line_no bigint, file_name string, landed_at timestamp, line string")
+    return receipt_headers(X.for_staging(PARSERS["receipts"](none))).schema
+
+
 class Load:
     """One load into a warehouse, decided against the snapshot it started from."""
 
@@ -141,10 +152,9 @@ class Load:
         self.add("removed_brands", decided.filter("disposition = 'deleted'").select("_id", "brand_code", "line_no"))
 
     def receipts(self, lines: DataFrame | None, new_users: DataFrame | None) -> None:
-        header = None if lines is None else lines.select(*L.RECEIPT_HEADER, object_id_to_uuid(F.col("user_oid")).alias("user_id"))
-        candidates = [] if lines is None else [header]
+        candidates = [] if lines is None else [receipt_headers(lines)]
         if new_users is not None and self.before.folders.get("waiting_receipts"):
-            like = header.schema if lines is not None else self.wh.spark.read.parquet(*self.before.folders["waiting_receipts"]).drop("bucket").schema
+            like = waiting_receipts_schema(self.wh.spark)
             candidates.append(self.wh.read(self.before, "waiting_receipts", like, new_users.select("_id")).join(
                 new_users.select(F.col("_id").alias("user_id")), "user_id", "left_semi").select(*like.names))
         if not candidates:
@@ -218,6 +228,27 @@ def tables(wh: StandingWarehouse, snapshot: Snapshot) -> dict[str, DataFrame]:
     return {t: wh.read(snapshot, t, schemas.TABLE_DDL[t]) for t in schemas.TABLES}
 
 
+def compact(wh: StandingWarehouse, most_folders: int = 32) -> Snapshot:
+    """Write every table that lies in more than ``most_folders`` folders, one for each load, into a single one.
+
+    Rows stay as they are, in the same buckets, and reads open fewer files. The old
+    folders stay for readers of earlier snapshots.
+    """
+    schemas_of = schemas.TABLE_DDL | {
+        "files": FILES, "seen_ids": SEEN, "waiting_lines": WAITING_LINES, "removed_keys": REMOVED,
+        "waiting_receipts": waiting_receipts_schema(wh.spark)}
+    while True:
+        before = wh.latest()
+        replaced = {
+            name: [wh.write(before, name, wh.read(before, name, schema), KEYS.get(name))]
+            for name, schema in schemas_of.items() if len(before.folders.get(name, [])) > most_folders}
+        if not replaced:
+            return before
+        after = before.after({}, replaced)
+        if wh.publish(after):
+            return after
+
+
 def forget(wh: StandingWarehouse, requests: DataFrame) -> Snapshot:
     """Delete users, receipts and brands for good: from the tables, and from all later loads.
 

@@ -54,6 +54,19 @@ def test_receipts_wait_for_users_and_files_are_read_once(spark, wh):
     assert ("fact_receipts", "malformed", 1) in rejects(wh, third)
 
 
+def test_receipts_of_several_loads_wait_and_survive_compaction(spark, wh):
+    S.load(wh, {"receipts": lines(spark, {"r1": [receipt(11, 1, "p")]})})
+    S.load(wh, {"receipts": lines(spark, {"r2": [receipt(12, 2, "q")]}, first=10)})
+    users_alone = S.load(wh, {"users": lines(spark, {"u1": [user(2)]})})
+    assert ids(wh, users_alone, "fact_receipts") == ids(wh, users_alone, "fact_receipt_items", "receipt_id") == [key(12)]
+    packed = S.compact(wh, most_folders=1)
+    assert packed.number == users_alone.number + 1 and len(packed.folders["seen_ids"]) == len(packed.folders["waiting_receipts"]) == 1
+    last = S.load(wh, {"users": lines(spark, {"u2": [user(1), user(2)]}, first=10)})
+    assert ids(wh, last, "dim_users") == [key(1), key(2)]
+    assert ids(wh, last, "fact_receipts") == ids(wh, last, "fact_receipt_items", "receipt_id") == [key(11), key(12)]
+    assert ids(wh, last, "dim_items", "barcode") == ["p", "q"]
+
+
 def test_stored_rows_win_over_earlier_lines_that_land_late(spark, wh):
     first = S.load(wh, {"users": lines(spark, {"b": [user(1), '{"_id":{"$oid":"%s"},"role":null}' % oid(2)]}, first=10)})
     late = {"a": [user(1).replace("00000000\"", "00000001\""), user(2), user(1)]}
