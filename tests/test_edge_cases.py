@@ -5,6 +5,7 @@ All ids, names and values below are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from conftest import write_exports
 
 from scanhouse import jobs, schemas
 from scanhouse.plans import behaviour as B
+from scanhouse.plans import loads as L
 from scanhouse.plans import quality as QA
 from scanhouse.sources import exports as X
 
@@ -258,3 +260,21 @@ def test_values_of_another_json_type_read_as_null(spark):
         '{"userId":12,"totalSpent":"3.5","rewardsReceiptItemList":[{"barcode":4011,"finalPrice":2.5,"description":"4011"},5,{"barcode":"a"}]}')).first()
     assert (receipt.user_oid, receipt.has_user, receipt.total_spent_raw) == (None, True, "3.5")
     assert receipt["items"] == [{"barcode": None, "finalPrice": "2.5", "description": "4011"}, None, {"barcode": "a"}]
+
+
+def test_receipt_items_are_decided_in_one_pass_of_compiled_code(spark, tmp_path, capsys):
+    items = [{"barcode": "1", "finalPrice": "2.005"}, {"barcode": "2", "quantityPurchased": "x"}, {"barcode": ""}]
+    folder = write_exports(str(tmp_path), receipts=[receipt("5ff1e1eb0a720f0523000501", items=items)])
+    path = str(tmp_path / "parsed")
+    X.parse_receipts(X.read_export_lines(spark, folder, "receipts")).write.parquet(path)
+    outcome = L.receipt_item_outcome(L.receipt_lines(spark.read.parquet(path)))
+    found = {r.position: (r.disposition, r.reason, r.final_price) for r in outcome.collect()}
+    assert found == {
+        0: ("stored", None, Decimal("2.01")),
+        1: ("rejected", "quantityPurchased null, non-numeric or out of range", Decimal("0.00")),
+    }
+    outcome.explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000  # the JVM interprets longer methods instead of compiling them
+    outcome.explain()
+    assert capsys.readouterr().out.count("FileScan") == 1
