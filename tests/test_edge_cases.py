@@ -16,6 +16,7 @@ from scanhouse.plans import behaviour as B
 from scanhouse.plans import loads as L
 from scanhouse.plans import quality as QA
 from scanhouse.sources import exports as X
+from scanhouse.sources.warehouse import Warehouse, location_for
 
 
 def user(oid, **kw):
@@ -278,3 +279,15 @@ def test_receipt_items_are_decided_in_one_pass_of_compiled_code(spark, tmp_path,
     assert sizes and max(sizes) < 8000  # the JVM interprets longer methods instead of compiling them
     outcome.explain()
     assert capsys.readouterr().out.count("FileScan") == 1
+
+
+def test_one_pass_reports_need_no_warehouse(spark, tmp_path):
+    items = [{"barcode": "1"}, {"barcode": ""}, {"barcode": None}, 7, {"description": "x"}]
+    folder = write_exports(str(tmp_path), receipts=[receipt("5ff1e1eb0a720f0523000502", items=items), "text", receipt("a")])
+    reports = (jobs.items_without_barcode, jobs.explode_receipt_items, jobs.parse_receipts_export)
+    before = [sorted(report(spark, folder).collect(), key=str) for report in reports]
+    assert [(r.position, r.barcode_state) for r in before[0]] == [(1, "empty"), (2, "null"), (4, "absent")]
+    wh = Warehouse(spark, location_for(spark, folder))
+    assert not wh.is_complete() and not wh.has("fact_receipts")
+    jobs.load_warehouse(spark, folder)
+    assert [sorted(report(spark, folder).collect(), key=str) for report in reports] == before
