@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 from conftest import read_lines
 from model import Model, parse_line, text_of
+from pyspark.sql import functions as F
 
 from scanhouse import jobs, schemas
+from scanhouse.plans import loads as L
 from scanhouse.plans import warehouse as W
 
 
@@ -111,8 +113,7 @@ def test_rerun_adds_nothing(spark, loaded):
 def test_restart_after_partial_load(spark, odd, tmp_path):
     """Stop after two of five loads, start again: the result equals one clean run."""
     folder = odd
-    from scanhouse.sources.warehouse import Warehouse
-
+    
     wh = Warehouse(spark, str(tmp_path / "wh"))
     run = W.Run(wh)
     W.stage_exports(W.export_lines(spark, folder), run)
@@ -183,3 +184,21 @@ def test_backfill_item_brands_matches_brute_force(spark, loaded):
     got = {r.barcode: (r.original_brand_id, r.brand_id, r.brand_source, r.backfill_brand_code)
            for r in jobs.backfill_item_brands(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_lines_are_split_by_receipt_without_moving_their_items(spark, monkeypatch, most):
+    monkeypatch.setattr(L, "BROADCAST_LINES", most)
+    rows = [(i, None if i % 7 == 0 else f"r{i % 10}", [{"barcode": str(i)}]) for i in range(40)]
+    lines = spark.createDataFrame(rows, "line_no long, receipt_id string, items array<map<string,string>>")
+    receipts = spark.createDataFrame([(f"r{i}",) for i in range(8)], "receipt_id string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored, others = L.split_by_receipt(lines, receipts)
+        moved = ["Exchange hashpartitioning" in df._jdf.queryExecution().executedPlan().toString() for df in (stored, others)]
+        assert moved == [most == 0] * 2
+        in_receipts = {i for i, r, _ in rows if r and int(r[1:]) < 8}
+        assert sorted(map(tuple, stored.collect())) == [r for r in rows if r[0] in in_receipts]
+        assert sorted(map(tuple, others.collect())) == [r for r in rows if r[0] not in in_receipts]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

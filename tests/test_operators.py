@@ -12,7 +12,7 @@ from scanhouse.functions import json_text as J
 from scanhouse.functions import values as V
 from scanhouse.functions.ids import object_id_to_uuid, stable_uuid
 from scanhouse.operators import dedup
-from scanhouse.operators.dedup import first_per_either_key, first_per_key
+from scanhouse.operators.dedup import earliest_per_key, first_per_either_key, first_per_key
 from scanhouse.sources import exports as X
 
 
@@ -131,3 +131,16 @@ def test_stable_uuid_depends_on_values_only(spark):
     assert all(r.by_column != r.two_parts for r in rows)
     assert len({r.by_column for r in rows}) == 2
     assert all(len(r.by_column) == 36 and r.by_column.count("-") == 4 for r in rows)
+
+
+def test_earliest_rows_come_from_one_aggregation(spark):
+    rnd = random.Random(5)
+    rows = [(i // 3, i % 3, rnd.choice(["a", "b", "c", None]), rnd.choice(["x", None])) for i in range(90)]
+    df = spark.createDataFrame(rows, "line_no long, position int, code string, text string").repartition(4)
+    first = earliest_per_key(df, ["code"], ["line_no", "position"])
+    want = {}
+    for row in rows:
+        want.setdefault(row[2], row)
+    assert first.columns == df.columns
+    assert sorted(map(tuple, first.collect())) == sorted(want.values())
+    assert "Join" not in first._jdf.queryExecution().executedPlan().toString()
