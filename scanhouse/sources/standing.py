@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from scanhouse.sources.warehouse import COMPRESSION
+
 #: Buckets of every keyed table. A warehouse keeps the number it began with.
 BUCKETS = 16
 
@@ -90,9 +92,9 @@ class StandingWarehouse:
         folder = f"{self.root}/tables/{name}/load=l{uuid.uuid4().hex}"
         if key:
             rows = rows.withColumn("bucket", bucket_of(F.col(key), snapshot.buckets)).hint("rebalance", "bucket")
-            rows.write.partitionBy("bucket").parquet(folder)
+            rows.write.partitionBy("bucket").parquet(folder, compression=COMPRESSION)
         else:
-            rows.write.parquet(folder)
+            rows.write.parquet(folder, compression=COMPRESSION)
         return folder
 
     def read(self, snapshot: Snapshot, name: str, schema: StructType | str, keys: DataFrame | None = None) -> DataFrame:

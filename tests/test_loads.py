@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from scanhouse import jobs, schemas
 from scanhouse.plans import loads as L
 from scanhouse.plans import warehouse as W
+from scanhouse.sources.warehouse import Warehouse
 
 
 def _ts(ms):
@@ -113,7 +114,8 @@ def test_rerun_adds_nothing(spark, loaded):
 def test_restart_after_partial_load(spark, odd, tmp_path):
     """Stop after two of five loads, start again: the result equals one clean run."""
     folder = odd
-    
+    from scanhouse.sources.warehouse import Warehouse
+
     wh = Warehouse(spark, str(tmp_path / "wh"))
     run = W.Run(wh)
     W.stage_exports(W.export_lines(spark, folder), run)
@@ -202,3 +204,12 @@ def test_lines_are_split_by_receipt_without_moving_their_items(spark, monkeypatc
         assert sorted(map(tuple, others.collect())) == [r for r in rows if r[0] not in in_receipts]
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_stored_tables_shorten_hexadecimal_ids(spark, tmp_path):
+    ids = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("_id")).coalesce(1)
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write_new("new", ids)
+    wh.insert_if_absent("added", ids, ["_id"], "_id string")
+    for name in ("new", "added"):
+        assert sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) < 0.7 * 64 * 20_000
