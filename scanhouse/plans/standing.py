@@ -177,10 +177,11 @@ class Load:
         if lines is not None:
             parsed = L.receipt_lines(lines.withColumn("well_formed", F.lit(True)))
             stored = union(self.old("fact_receipts", "_id string", parsed.select("receipt_id")).toDF("receipt_id"), new)
-            ready.append(parsed.join(stored, "receipt_id", "left_semi"))
+            contributing, others = L.split_by_receipt(parsed, stored)
+            ready.append(contributing)
             gone = union(self.removed("fact_receipts", parsed.select("receipt_id")).toDF("receipt_id"),
                          receipts.filter("disposition = 'deleted'").select(F.col("_id").alias("receipt_id")))
-            waiting = parsed.join(union(stored, gone), "receipt_id", "left_anti")
+            waiting = others.join(gone, "receipt_id", "left_anti")
             self.rejects.append(L.outcome_rejects(L.skipped_outcome(waiting), "fact_receipt_items"))
             self.add("waiting_lines", waiting.filter("receipt_id IS NOT NULL").select("line_no", "oid", "receipt_id", "items"))
         self.store("fact_receipt_items", L.receipt_item_outcome(union(*ready)))
