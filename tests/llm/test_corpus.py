@@ -192,3 +192,26 @@ def test_katz_scores_match_recursion(spark, tmp_path, order):
     wanted = plain_scores(texts, {i for i, r in scored.items() if not r.held_out}, order)
     assert [scored[i].score for i in range(len(texts))] == pytest.approx(wanted)
     assert katz.score_texts(docs.limit(0), f"{tmp_path}/none", order=order).count() == 0
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_katz_scores_of_texts_in_several_parts(spark, tmp_path, order, monkeypatch):
+    """Texts and n-grams dealt out to many tasks give the scores of all texts taken together."""
+    monkeypatch.setattr(katz, "PART_BYTES", 400)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice("aabbbcdefghijk") for _ in range(rng.randrange(0, 25))) for _ in range(150)]
+    texts += ["p q r s"] * 9 + ["p q r z", "q a"] * 7
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scored = {r.id: r for r in katz.score_texts(docs, str(tmp_path), order=order).collect()}
+    wanted = plain_scores(texts, {i for i, r in scored.items() if not r.held_out}, order)
+    assert [scored[i].score for i in range(len(texts))] == pytest.approx(wanted)
+
+
+def test_katz_writes_little_besides_the_texts(spark, tmp_path):
+    """Every pair of words is new here, so a table row or more per pair would take several times the texts' size."""
+    rng = random.Random(9)
+    texts = [" ".join(f"{rng.choice('bcdfglmnprst')}{rng.choice('aeiou')}{rng.choice('lmnrst')}{rng.randrange(1000)}" for _ in range(2000)) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert katz.score_texts(docs, str(tmp_path)).count() == 50
+    written = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert written < 5 * sum(map(len, texts))
