@@ -8,7 +8,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import read_lines
+from conftest import read_lines, write_exports
 from model import Model, parse_line, text_of
 from pyspark.sql import functions as F
 
@@ -213,3 +213,25 @@ def test_stored_tables_shorten_hexadecimal_ids(spark, tmp_path):
     wh.insert_if_absent("added", ids, ["_id"], "_id string")
     for name in ("new", "added"):
         assert sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) < 0.7 * 64 * 20_000
+
+
+def test_receipts_load_alone_and_a_build_after_it(spark, tmp_path):
+    """The receipts load needs no items, and a later build gives what it would have given from empty."""
+    oid = lambda n: f'{{"$oid": "{n:024x}"}}'
+    item = '"rewardsReceiptItemList": [{"barcode": "12", "finalPrice": "1.50"}]'
+    # Export lines made up for this test, a broken one among them.
+    users = [f'{{"_id": {oid(1 << 60)}}}', "{broken"]
+    receipts = [f'{{"_id": {oid(n << 60)}, "userId": "{u << 60:024x}", {item}}}' for n, u in ((2, 1), (3, 1), (2, 1), (4, 9))]
+    folders = []
+    for name in ("alone", "whole"):
+        (tmp_path / name).mkdir()
+        folders.append(write_exports(str(tmp_path / name), users, [], receipts))
+    first = sorted(jobs.load_receipts(spark, folders[0]).collect())
+    wh = Warehouse(spark, W.location_for(spark, folders[0]))
+    assert len(first) == 2 and not wh.has("dim_items") and not wh.is_complete()
+    assert {(r.table_name, r.kind) for r in wh.rejects().collect()} == {("dim_users", "malformed"), ("fact_receipts", "orphan")}
+    assert sorted(jobs.load_receipts(spark, folders[0]).collect()) == first
+    built = [sorted(jobs.load_warehouse(spark, f).collect()) for f in folders]
+    assert built[0] == built[1] and sorted(jobs.load_receipts(spark, folders[1]).collect()) == first
+    rejects = [sorted(map(str, jobs.load_rejects(spark, f).collect())) for f in folders]
+    assert rejects[0] == rejects[1] and len(rejects[0]) == 3
