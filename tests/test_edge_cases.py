@@ -12,6 +12,7 @@ import pytest
 from conftest import write_exports
 
 from scanhouse import jobs, schemas
+from scanhouse.functions import json_text as J
 from scanhouse.plans import behaviour as B
 from scanhouse.plans import loads as L
 from scanhouse.plans import quality as QA
@@ -291,3 +292,29 @@ def test_one_pass_reports_need_no_warehouse(spark, tmp_path):
     assert not wh.is_complete() and not wh.has("fact_receipts")
     jobs.load_warehouse(spark, folder)
     assert [sorted(report(spark, folder).collect(), key=str) for report in reports] == before
+
+
+def test_item_lists_keep_positions_and_only_texts_as_texts(spark):
+    # Lists made up for the test: plain ones are read in one parse, all others element by element.
+    expected = {
+        '[{"barcode":"1","finalPrice":1.5},{}]': [{"barcode": "1", "finalPrice": "1.5"}, {}],
+        '[{"barcode":null},null]': [{"barcode": None}, None],
+        '[{"barcode":5,"finalPrice":"2"},7,{"barcode":"x"}]': [{"barcode": None, "finalPrice": "2"}, None, {"barcode": "x"}],
+        '[{"barcode" : {"a":1}}]': [{"barcode": None}],
+        r'[{"\u0062arcode":5}]': [{"barcode": None}],
+        r'[{"description":"say \"barcode\":5"}]': [{"description": 'say "barcode":5'}],
+        '[{"finalPrice":1},"x"]': [{"finalPrice": "1"}, None],
+        "[]": [],
+        '{"barcode":"1"}': None,
+    }
+    rows = spark.createDataFrame([(text,) for text in expected], "text string")
+    assert dict(rows.select("text", J.item_maps(rows.text, X.ITEM_TEXTS)).collect()) == expected
+
+
+def test_dates_are_whole_numbers_however_written(spark):
+    numbers = {"1609459200123": 1609459200123, "1609459200123.5": 1609459200123, "1.609459200123E12": 1609459200123,
+               '"1609459200123"': None, "null": None, "99999999999999999999": None, "{}": None}
+    lines = [(i, "f", None, f' {{"createdDate":{{"$date":{n}}},"state":"CA"}}\t') for i, n in enumerate(numbers)]
+    parsed = X.parse_users(spark.createDataFrame(lines, "line_no bigint, file_name string, landed_at timestamp, line string"))
+    got = parsed.orderBy("line_no").select("created_ms", "created_bad", "state", "well_formed").collect()
+    assert [tuple(r) for r in got] == [(ms, ms is None, "CA", True) for ms in numbers.values()]
